@@ -30,7 +30,7 @@ from barograph.session import join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
-# Validation clock of the reference batch: readings after it are "future".
+# Default validation clock: readings after it count as "future".
 DEFAULT_NOW = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
 
 QUARANTINE = StructType(
