@@ -9,6 +9,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, Struct
 from barograph.functions.bands import weather_sentence
 from barograph.operators import embeddings as E
 from barograph.operators import similarity as S
+from barograph.plans.ingest import stage
 from barograph.plans.reports import DEFAULT_LOCATION, DEFAULT_SERIES_LOCATION
 from barograph.session import join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
@@ -41,24 +42,26 @@ def stored_vectors(store: TableStore) -> DataFrame:
     return store.read("reading_vectors").select("reading_id", "embedding").unionByName(appended)
 
 
-def backfill_embeddings(readings: DataFrame, store: TableStore, encoder=None) -> DataFrame:
+def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, encoder=None) -> DataFrame:
     """Embed every pending reading and append it to the store; returns the appended rows.
 
-    A second run finds nothing pending and writes nothing.
+    The new rows are staged in ``work_dir`` first, so what is returned is
+    exactly what was appended.  A second run finds nothing pending and
+    writes nothing.
     """
     pending = E.pending_embeddings(readings, stored_vectors(store))
     rows = E.embed_readings(pending, encoder).withColumn("embedded_at", F.current_timestamp())
-    before = store.read_appended("reading_embeddings").select("id")
-    store.append("reading_embeddings", rows)
-    return store.read_appended("reading_embeddings").join(before, "id", "left_anti").select(
-        "id", "weather_description", "embedding"
-    )
+    staged = stage(rows, join_path(work_dir, "embedded"))
+    if not staged.isEmpty():
+        store.append("reading_embeddings", staged)
+    return staged.select("id", "weather_description", "embedding")
 
 
 def backfill_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill the folder's pending readings into a new vector table under the checkpoint root."""
-    store = vector_store(spark, data_dir, join_path(new_run_dir(spark, "embeddings"), "store"))
-    return backfill_embeddings(WeatherTables(spark, data_dir).readings, store)
+    run_dir = new_run_dir(spark, "embeddings")
+    store = vector_store(spark, data_dir, join_path(run_dir, "store"))
+    return backfill_embeddings(WeatherTables(spark, data_dir).readings, store, join_path(run_dir, "work"))
 
 
 def pending_embeddings_report(spark: SparkSession, data_dir: str) -> DataFrame:
