@@ -8,6 +8,7 @@ from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, Struct
 
 from barograph.functions.bands import weather_sentence
 from barograph.operators import embeddings as E
+from barograph.operators import ivf as IVF
 from barograph.operators import similarity as S
 from barograph.plans.ingest import stage
 from barograph.plans.reports import DEFAULT_LOCATION, DEFAULT_SERIES_LOCATION
@@ -114,3 +115,16 @@ def similar_readings_report(
     return near.join(sentences, "id").select(
         "rank", "id", "location_name", "reading_time", "weather_description", "distance"
     )
+
+
+def nearest_ivf_report(
+    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = IVF.DEFAULT_PROBES
+) -> DataFrame:
+    """Approximate k nearest readings of every location's anchor through inverted lists."""
+    usable = _usable(spark, data_dir)
+    return IVF.nearest_ivf(usable, S.latest_embedded(usable), k=k, nprobe=nprobe)
+
+
+def build_vector_lists_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inverted list of every usable reading's vector."""
+    return IVF.vector_list_assignments(_usable(spark, data_dir))
