@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barograph.functions.time import parse_utc_time
+from barograph.sources.tables import spread
 
 # Marker that stands for a bare NaN token after the rewrite.
 BARE_NAN = "<bare NaN>"
@@ -79,7 +80,7 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
     doubles.  The body itself is dropped.
     """
     v = parse_body("body")
-    df = payloads.withColumn("_v", v)
+    df = spread(payloads).withColumn("_v", v)
     v = F.col("_v")
     current = field(v, "$.current")
     df = df.select(

@@ -85,18 +85,20 @@ def ingest(
     """Parse, validate and store one batch of landed payloads (see module notes)."""
     classified = stage(classify_payloads(payloads, now), join_path(work_dir, "records"))
     plan = IngestPlan(classified, store.read("locations"), store.read("weather_readings"))
-    new_locations = stage(plan.new_locations, join_path(work_dir, "new_locations"))
-    inserted = stage(plan.inserted, join_path(work_dir, "inserted"))
-    outcomes = stage(plan.outcome_counts, join_path(work_dir, "outcomes"))
-    store.append("locations", new_locations)
-    store.append("weather_readings", inserted, by_day=True)
+    # Pin each staged step into the plan, so later steps read it instead of recomputing it.
+    plan.new_locations = stage(plan.new_locations, join_path(work_dir, "new_locations"))
+    plan.decisions = stage(plan.decisions, join_path(work_dir, "decisions"))
+    outcomes = stage(plan.outcome_counts.coalesce(1), join_path(work_dir, "outcomes"))
+    store.append("locations", plan.new_locations)
+    # Ids depend only on the staged decisions and the store before this run.
+    store.append("weather_readings", plan.inserted, by_month=True)
     rejects = plan.rejects
     store.append("quarantine", rejects)
     return IngestResult(
-        report=inserted.select(*REPORT_COLUMNS),
+        report=plan.report,
         outcome_counts=outcomes,
         rejects=rejects,
-        new_locations=new_locations,
+        new_locations=plan.new_locations,
     )
 
 

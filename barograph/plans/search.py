@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType, LongType, StringType, StructField, StructType, TimestampType
@@ -10,7 +12,6 @@ from barograph.functions.bands import weather_sentence
 from barograph.operators import embeddings as E
 from barograph.operators import ivf as IVF
 from barograph.operators import similarity as S
-from barograph.plans.ingest import stage
 from barograph.plans.reports import DEFAULT_LOCATION, DEFAULT_SERIES_LOCATION
 from barograph.session import join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
@@ -46,16 +47,19 @@ def stored_vectors(store: TableStore) -> DataFrame:
 def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, encoder=None) -> DataFrame:
     """Embed every pending reading and append it to the store; returns the appended rows.
 
-    The new rows are staged in ``work_dir`` first, so what is returned is
-    exactly what was appended.  A second run finds nothing pending and
-    writes nothing.
+    All rows of one run carry the same ``embedded_at``, so the rows this run
+    appended are read back by that stamp.  A second run finds nothing
+    pending and writes nothing.  ``work_dir`` is kept for callers that stage
+    per run; the append itself needs no staging.
     """
+    stamp = dt.datetime.now(dt.timezone.utc)
     pending = E.pending_embeddings(readings, stored_vectors(store))
-    rows = E.embed_readings(pending, encoder).withColumn("embedded_at", F.current_timestamp())
-    staged = stage(rows, join_path(work_dir, "embedded"))
-    if not staged.isEmpty():
-        store.append("reading_embeddings", staged)
-    return staged.select("id", "weather_description", "embedding")
+    rows = E.embed_readings(pending, encoder).withColumn("embedded_at", F.lit(stamp).cast("timestamp"))
+    store.append("reading_embeddings", rows)
+    appended = store.read_appended("reading_embeddings")
+    return appended.where(F.col("embedded_at") == F.lit(stamp).cast("timestamp")).select(
+        "id", "weather_description", "embedding"
+    )
 
 
 def backfill_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:

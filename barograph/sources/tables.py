@@ -67,3 +67,17 @@ class WeatherTables:
     @property
     def reading_vectors(self) -> DataFrame:
         return self.read("reading_vectors")
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Rows spread round-robin over at least ``min_partitions`` tasks before CPU-heavy work.
+
+    A table stored as a few large row groups is scanned by a few tasks; the
+    work that follows (parsing JSON bodies, say) would then use only those
+    cores.  Sources that already arrive in enough splits, as large tables
+    do, are left as they are, so no shuffle is added at scale.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

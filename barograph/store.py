@@ -61,16 +61,20 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])
 
-    def append(self, name: str, rows: DataFrame, by_day: bool = False) -> None:
+    def append(self, name: str, rows: DataFrame, by_month: bool = False) -> None:
         """Append ``rows`` (cast to the table's schema) as new files.
 
-        ``by_day`` partitions the files by the UTC day of ``reading_time``
-        (folder ``reading_date=...``), so time filters prune whole folders.
+        ``by_month`` partitions the files by the UTC month of
+        ``reading_time`` (folders ``reading_month=yyyy-MM``), so time filters
+        prune whole folders while one append writes one file per month it
+        touches rather than a small file per day.
         """
         schema = self.schemas[name]
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        if by_day:
-            out = out.withColumn("reading_date", F.to_date("reading_time"))
-            out.write.mode("append").partitionBy("reading_date").parquet(self.appended_path(name))
+        if by_month:
+            out = out.withColumn("reading_month", F.date_format("reading_time", "yyyy-MM")).repartition(
+                "reading_month"
+            )
+            out.write.mode("append").partitionBy("reading_month").parquet(self.appended_path(name))
         else:
             out.write.mode("append").parquet(self.appended_path(name))
