@@ -452,3 +452,83 @@ SELECT c.location_name, c.date, coalesce(d.readings, 0) AS readings,
        coalesce(d.hours_seen, 0) AS hours_seen, 24 - coalesce(d.hours_seen, 0) AS missed_hours
 FROM cal c LEFT JOIN daily d ON c.location_name = d.location_name AND c.date = d.date
 """
+
+
+def daily_extremes(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Per location and UTC day: lowest and highest temperature and when each was first read.
+
+    Days whose temperatures are all null give nulls.  ``min`` and ``max``
+    of (temperature, time) structs are plain aggregates, combined map-side.
+    """
+    with_t = _with_date(readings).withColumn("neg_us", -F.unix_micros("reading_time"))
+    valued = F.col("temperature_c").isNotNull()
+    daily = with_t.groupBy("location_id", "date").agg(
+        F.min(F.when(valued, F.struct("temperature_c", "reading_time"))).alias("lo"),
+        F.max(F.when(valued, F.struct("temperature_c", "neg_us"))).alias("hi"),
+    )
+    return attach_location(daily, locations).select(
+        "location_name",
+        "date",
+        F.col("lo.temperature_c").cast("double").alias("min_temp"),
+        F.col("lo.reading_time").alias("min_time"),
+        F.col("hi.temperature_c").cast("double").alias("max_temp"),
+        F.timestamp_micros(-F.col("hi.neg_us")).alias("max_time"),
+    )
+
+
+DAILY_EXTREMES_SQL = f"""
+WITH flat AS ({FLAT_ROWS_SQL}),
+v AS (SELECT * FROM flat WHERE temperature_c IS NOT NULL),
+lo AS (SELECT location_name, date, temperature_c AS t, reading_time AS rt,
+              row_number() OVER (PARTITION BY location_name, date ORDER BY temperature_c, reading_time) AS rn FROM v),
+hi AS (SELECT location_name, date, temperature_c AS t, reading_time AS rt,
+              row_number() OVER (PARTITION BY location_name, date ORDER BY temperature_c DESC, reading_time) AS rn FROM v),
+days AS (SELECT DISTINCT location_name, date FROM flat)
+SELECT d.location_name, d.date, CAST(lo.t AS DOUBLE) AS min_temp, lo.rt AS min_time,
+       CAST(hi.t AS DOUBLE) AS max_temp, hi.rt AS max_time
+FROM days d
+LEFT JOIN lo ON lo.location_name = d.location_name AND lo.date = d.date AND lo.rn = 1
+LEFT JOIN hi ON hi.location_name = d.location_name AND hi.date = d.date AND hi.rn = 1
+"""
+
+
+def reading_gaps(readings: DataFrame, locations: DataFrame, long_gap_s: float = 3600.0) -> DataFrame:
+    """Per location: the longest time between consecutive readings and how many gaps exceed ``long_gap_s``.
+
+    Outages that daily counts hide (a day with readings only in its first
+    hour, say) show up here.  The previous reading comes from the same
+    per-day split window as :func:`reading_change`.
+    """
+    with_prev = previous_in_series(
+        _with_date(readings).select("location_id", "reading_time", "date"),
+        series=["location_id"],
+        order="reading_time",
+        value="reading_time",
+        segment="date",
+        out="previous_time",
+    )
+    gap = F.unix_micros("reading_time") - F.unix_micros("previous_time")
+    per_location = (
+        with_prev.withColumn("gap_us", gap)
+        .groupBy("location_id")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            (F.max("gap_us") / 1_000_000.0).alias("longest_gap_s"),
+            F.count_if(F.col("gap_us") > int(long_gap_s * 1_000_000)).alias("long_gaps"),
+            F.max("reading_time").alias("last_reading_time"),
+        )
+    )
+    return attach_location(per_location, locations).select(
+        "location_name", "readings", "longest_gap_s", "long_gaps", "last_reading_time"
+    )
+
+
+READING_GAPS_SQL = f"""
+WITH flat AS ({FLAT_ROWS_SQL}),
+g AS (SELECT location_name, reading_time,
+             epoch_us(reading_time) - epoch_us(lag(reading_time) OVER (PARTITION BY location_name ORDER BY reading_time)) AS us
+      FROM flat)
+SELECT location_name, count(*) AS readings, max(us) / 1000000.0 AS longest_gap_s,
+       count(*) FILTER (WHERE us > 3600000000) AS long_gaps, max(reading_time) AS last_reading_time
+FROM g GROUP BY location_name
+"""

@@ -184,3 +184,13 @@ def vector_audit_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored vectors that similarity search cannot use."""
     t = WeatherTables(spark, data_dir)
     return audits.vector_audit(t.reading_vectors, t.readings)
+
+
+def daily_extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lowest and highest temperature per location and day, with their times."""
+    return analytics.daily_extremes(*_store(spark, data_dir))
+
+
+def reading_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Longest gaps between consecutive readings per location."""
+    return analytics.reading_gaps(*_store(spark, data_dir))
