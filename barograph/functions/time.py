@@ -32,11 +32,6 @@ def utc_date(ts: str | Column) -> Column:
     return F.to_date(_col(ts))
 
 
-def utc_hour(ts: str | Column) -> Column:
-    """UTC clock hour (0-23) of an instant."""
-    return F.hour(_col(ts))
-
-
 def week_start_sunday(day: str | Column) -> Column:
     """The Sunday on or before a date (weeks run Sunday to Saturday)."""
     d = _col(day)
@@ -46,8 +41,3 @@ def week_start_sunday(day: str | Column) -> Column:
 def local_wall_time(ts: str | Column, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone``, as a time without zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts).cast("timestamp_ntz"))
-
-
-def seconds_between(later: str | Column, earlier: str | Column) -> Column:
-    """``later - earlier`` in seconds, with microsecond precision, as a double."""
-    return (F.unix_micros(_col(later)) - F.unix_micros(_col(earlier))) / F.lit(1_000_000.0)

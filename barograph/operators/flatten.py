@@ -61,10 +61,3 @@ def flat_readings(readings: DataFrame, locations: DataFrame) -> DataFrame:
     return readings.join(location_dimension(locations), "location_id", "inner").select(
         *FLAT_COLUMNS
     )
-
-
-def flat_readings_with_ids(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Flat rows that also keep the reading ``id`` and ``location_id``."""
-    return readings.join(location_dimension(locations), "location_id", "inner").select(
-        *FLAT_COLUMNS, "id", "location_id"
-    )

@@ -85,11 +85,3 @@ def assign_ids(
 def new_names(names: DataFrame, locations: DataFrame) -> DataFrame:
     """Rows of ``names`` whose ``name`` no stored location has (exact bytes)."""
     return names.join(locations.select("name"), "name", "left_anti")
-
-
-def stored_keys(readings: DataFrame, locations: DataFrame) -> DataFrame:
-    """Stored (location_name, reading_time) keys with their location_id."""
-    return readings.select("location_id", "reading_time").join(
-        locations.select(F.col("id").alias("location_id"), F.col("name").alias("location_name")),
-        "location_id",
-    )

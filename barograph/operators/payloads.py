@@ -13,6 +13,8 @@ which the parser then reads back as the number NaN.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,7 +39,10 @@ _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 def parse_body(body: str | Column) -> Column:
     """The body as a VARIANT, with bare NaN tokens read as a marker; null if not JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(F.regexp_replace(b, _BARE_NAN_TOKEN, f'$1"{BARE_NAN}"'))
+    rewritten = F.when(
+        b.contains("NaN"), F.regexp_replace(b, _BARE_NAN_TOKEN, f'$1"{BARE_NAN}"')
+    ).otherwise(b)
+    return F.try_parse_json(rewritten)
 
 
 def field(v: Column, path: str) -> Column:
@@ -71,34 +76,53 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
     return payloads.dropDuplicates(["payload_id"])
 
 
+# Sub-values pulled out of a body in one step each: a missing key gives SQL
+# null, a JSON null gives a variant null.
+_TOP_FIELDS = "struct<latitude variant, longitude variant, current variant>"
+_CURRENT_FIELDS = (
+    "struct<time variant, " + ", ".join(f"{key} variant" for key in MEASUREMENT_KEYS.values()) + ">"
+)
+_LANDED = ["payload_id", "site_name", "country", "fetched_at", "landed_at", "status", "attempts"]
+
+
 def inspect_payloads(payloads: DataFrame) -> DataFrame:
     """Every landed record with its parsed fields and its shape outcome.
 
     Adds ``shape``: null for a well-formed response, else ``fetch_failed``,
     ``missing_field`` or ``malformed`` (the first that applies), plus
     ``raw_time``, ``reading_time``, the coordinates and the measurements as
-    doubles.  The body itself is dropped.
+    doubles.  The body itself is dropped.  Each sub-value is extracted once
+    (the top level, then ``current``, each as a struct of variants), and
+    kinds and values are read from those.
     """
     v = parse_body("body")
-    df = spread(payloads).withColumn("_v", v)
-    v = F.col("_v")
-    current = field(v, "$.current")
+    df = spread(payloads).select(
+        *_LANDED,
+        (F.ltrim(F.col("body")).startswith("{") & v.isNotNull()).alias("_is_object"),
+        F.try_variant_get(v, "$", _TOP_FIELDS).alias("_top"),
+    )
+    df = df.select(
+        "*", F.try_variant_get(F.col("_top.current"), "$", _CURRENT_FIELDS).alias("_cur")
+    )
+    current = F.col("_top.current")
+    scalars = {
+        "lat": F.col("_top.latitude"),
+        "lon": F.col("_top.longitude"),
+        "time": F.col("_cur.time"),
+        **{col: F.col(f"_cur.{key}") for col, key in MEASUREMENT_KEYS.items()},
+    }
     df = df.select(
         "*",
-        (F.ltrim(F.col("body")).startswith("{") & v.isNotNull()).alias("_is_object"),
-        json_kind(current).alias("_current_kind"),
-        json_kind(field(v, "$.latitude")).alias("_lat_kind"),
-        json_kind(field(v, "$.longitude")).alias("_lon_kind"),
-        json_kind(field(current, "$.time")).alias("_time_kind"),
-        *[
-            json_kind(field(current, f"$.{key}")).alias(f"_{col}_kind")
-            for col, key in MEASUREMENT_KEYS.items()
-        ],
+        F.when(current.isNull(), F.lit("missing"))
+        .when(F.is_variant_null(current), F.lit("null"))
+        .when(F.col("_cur").isNotNull(), F.lit("object"))
+        .otherwise(F.lit("other"))
+        .alias("_current_kind"),
+        *[json_kind(c).alias(f"_{name}_kind") for name, c in scalars.items()],
     )
-    time_value = field(F.col("_v"), "$.current.time")
     df = df.withColumn(
         "raw_time",
-        F.when(F.col("_time_kind") == "string", F.try_variant_get(time_value, "$", "string")),
+        F.when(F.col("_time_kind") == "string", F.try_variant_get(F.col("_cur.time"), "$", "string")),
     ).withColumn("reading_time", parse_utc_time("raw_time"))
 
     measure_kinds = [F.col(f"_{c}_kind") for c in MEASUREMENT_KEYS]
@@ -110,11 +134,11 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
             (F.col("_current_kind") == "object")
             & (
                 (F.col("_time_kind") == "missing")
-                | F.exists(F.array(*measure_kinds), lambda k: k == "missing")
+                | reduce(lambda a, b: a | b, [k == "missing" for k in measure_kinds])
             )
         )
     )
-    bad_measure = F.exists(F.array(*measure_kinds), lambda k: ~k.isin("number", "null"))
+    bad_measure = reduce(lambda a, b: a | b, [~k.isin("number", "null") for k in measure_kinds])
     malformed = (
         (F.col("_current_kind") != "object")
         | (F.col("_lat_kind") != "number")
@@ -128,26 +152,14 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
         .when(missing, F.lit("missing_field"))
         .when(malformed, F.lit("malformed"))
     )
-    latitude = json_double(field(F.col("_v"), "$.latitude"), F.col("_lat_kind"))
-    longitude = json_double(field(F.col("_v"), "$.longitude"), F.col("_lon_kind"))
-    measures = [
-        json_double(field(F.col("_v"), f"$.current.{key}"), F.col(f"_{col}_kind")).alias(col)
-        for col, key in MEASUREMENT_KEYS.items()
-    ]
     return df.select(
-        "payload_id",
-        "site_name",
-        "country",
-        "fetched_at",
-        "landed_at",
-        "status",
-        "attempts",
+        *_LANDED,
         shape.alias("shape"),
-        F.when(F.col("_time_kind") == "string", F.col("raw_time")).alias("raw_time"),
+        "raw_time",
         "reading_time",
-        latitude.alias("latitude"),
-        longitude.alias("longitude"),
-        *measures,
+        json_double(scalars["lat"], F.col("_lat_kind")).alias("latitude"),
+        json_double(scalars["lon"], F.col("_lon_kind")).alias("longitude"),
+        *[json_double(scalars[c], F.col(f"_{c}_kind")).alias(c) for c in MEASUREMENT_KEYS],
     )
 
 

@@ -23,9 +23,6 @@ MAX_NAME_LENGTH = 100
 # Blank: empty or only white space, Unicode spaces and separators included.
 BLANK_NAME = r"(?U)^[\s\x{1c}-\x{1f}]*$"
 
-ERROR_TYPE = "array<struct<field:string,reason:string,value:string>>"
-
-
 def _error(field: str, reason: str | Column, value: Column) -> Column:
     r = F.lit(reason) if isinstance(reason, str) else reason
     return F.struct(F.lit(field).alias("field"), r.alias("reason"), value.cast("string").alias("value"))
@@ -62,11 +59,6 @@ def validation_errors(now: dt.datetime | Column) -> Column:
     return F.array_compact(F.array(*checks))
 
 
-def with_validation(records: DataFrame, now: dt.datetime) -> DataFrame:
-    """Add ``errors``, the failed rules of each record (empty when valid)."""
-    return records.withColumn("errors", validation_errors(now))
-
-
 def validate_records(records: DataFrame, now: dt.datetime) -> DataFrame:
     """Failing fields and reasons per record, in rule order."""
     e = validation_errors(now)
