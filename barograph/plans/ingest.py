@@ -89,11 +89,15 @@ def ingest(
     plan.new_locations = stage(plan.new_locations, join_path(work_dir, "new_locations"))
     plan.decisions = stage(plan.decisions, join_path(work_dir, "decisions"))
     outcomes = stage(plan.outcome_counts.coalesce(1), join_path(work_dir, "outcomes"))
-    store.append("locations", plan.new_locations)
-    # Ids depend only on the staged decisions and the store before this run.
-    store.append("weather_readings", plan.inserted, by_month=True)
+    # Each append is skipped when empty; the checks read staged data only.
+    if not plan.new_locations.isEmpty():
+        store.append("locations", plan.new_locations)
+    if not plan.report.isEmpty():
+        # Ids depend only on the staged decisions and the store before this run.
+        store.append("weather_readings", plan.inserted, by_month=True)
     rejects = plan.rejects
-    store.append("quarantine", rejects)
+    if not rejects.isEmpty():
+        store.append("quarantine", rejects)
     return IngestResult(
         report=plan.report,
         outcome_counts=outcomes,

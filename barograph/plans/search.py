@@ -55,7 +55,8 @@ def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, e
     stamp = dt.datetime.now(dt.timezone.utc)
     pending = E.pending_embeddings(readings, stored_vectors(store))
     rows = E.embed_readings(pending, encoder).withColumn("embedded_at", F.lit(stamp).cast("timestamp"))
-    store.append("reading_embeddings", rows)
+    if not pending.isEmpty():
+        store.append("reading_embeddings", rows)
     appended = store.read_appended("reading_embeddings")
     return appended.where(F.col("embedded_at") == F.lit(stamp).cast("timestamp")).select(
         "id", "weather_description", "embedding"
