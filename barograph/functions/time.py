@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -41,3 +43,16 @@ def week_start_sunday(day: str | Column) -> Column:
 def local_wall_time(ts: str | Column, zone: str) -> Column:
     """Wall-clock time of an instant in ``zone``, as a time without zone."""
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), _col(ts).cast("timestamp_ntz"))
+
+
+_EPOCH = dt.datetime(1970, 1, 1, tzinfo=dt.timezone.utc)
+
+
+def instant_from_micros(micros: int | None) -> dt.datetime | None:
+    """A zone-aware UTC datetime from epoch microseconds (None stays None).
+
+    Instants read back to the driver travel as epoch microseconds: a naive
+    datetime would be read in the Python process's local zone when it is
+    used as a literal again.
+    """
+    return None if micros is None else _EPOCH + dt.timedelta(microseconds=int(micros))

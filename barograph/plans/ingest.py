@@ -21,8 +21,10 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StringType, StructField, StructType, TimestampType, LongType
 
+from barograph.functions.time import instant_from_micros
 from barograph.operators import payloads as P
 from barograph.operators import quality as Q
 from barograph.operators.ingest import IngestPlan, classify_payloads
@@ -84,7 +86,15 @@ def ingest(
 ) -> IngestResult:
     """Parse, validate and store one batch of landed payloads (see module notes)."""
     classified = stage(classify_payloads(payloads, now), join_path(work_dir, "records"))
-    plan = IngestPlan(classified, store.read("locations"), store.read("weather_readings"))
+    bounds = (
+        classified.where(F.col("stage").isNull())
+        .agg(F.min(F.unix_micros("reading_time")), F.max(F.unix_micros("reading_time")))
+        .first()
+    )
+    time_bounds = None
+    if bounds[0] is not None:
+        time_bounds = (instant_from_micros(bounds[0]), instant_from_micros(bounds[1]))
+    plan = IngestPlan(classified, store.read("locations"), store.read("weather_readings"), time_bounds)
     # Pin each staged step into the plan, so later steps read it instead of recomputing it.
     plan.new_locations = stage(plan.new_locations, join_path(work_dir, "new_locations"))
     plan.decisions = stage(plan.decisions, join_path(work_dir, "decisions"))
