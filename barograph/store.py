@@ -31,6 +31,11 @@ class TableStore:
         self.base = dict(base or {})
         self.schemas = {**TABLE_SCHEMAS, **(schemas or {})}
 
+    def ensure(self, name: str) -> None:
+        """Create the table's appended folder as an empty typed table if it is absent."""
+        if read_table_or_none(self.spark, self.appended_path(name), self.schemas[name]) is None:
+            self.spark.createDataFrame([], self.schemas[name]).write.parquet(self.appended_path(name))
+
     def appended_path(self, name: str) -> str:
         return join_path(self.root, name)
 

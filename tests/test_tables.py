@@ -124,3 +124,13 @@ def test_incremental_extract_is_ordered(spark, sf001):
     everything = T.incremental_extract_report(spark, sf001, since=None).count()
     t = WeatherTables(spark, sf001)
     assert everything == flat_readings(t.readings, t.locations).count()
+
+
+def test_store_creates_typed_empty_tables(spark, scratch):
+    store = TableStore(spark, os.path.join(scratch, "store"))
+    assert store.read("weather_readings").count() == 0
+    store.ensure("locations")
+    store.ensure("locations")
+    table = store.read("locations")
+    assert table.count() == 0
+    assert [f.name for f in table.schema.fields] == ["id", "name", "country", "latitude", "longitude"]
