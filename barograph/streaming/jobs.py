@@ -186,7 +186,7 @@ def _run_to_end(query: StreamingQuery) -> None:
         raise query.exception()
 
 
-def stream_ingest_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_ingest_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the folder's landed payloads through the ingest; returns every inserted reading."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-ingest")
@@ -197,7 +197,7 @@ def stream_ingest_job(spark: SparkSession, data_dir: str, max_files_per_trigger:
     return read_ingest_report(spark, out)
 
 
-def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Running fetch-outcome counts over the folder's payloads read as a stream."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-outcomes")
@@ -207,7 +207,7 @@ def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_
     return spark.read.parquet(out)
 
 
-def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Copy the folder's readings, flattened, through the streaming file sink."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-sync")
@@ -218,7 +218,7 @@ def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     return spark.read.schema(FLAT_COPY).parquet(out)
 
 
-def stream_embeddings_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_embeddings_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Embed the folder's readings as a stream; returns the vectors the stream appended."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-embeddings")
