@@ -185,8 +185,8 @@ def inspect_distinct(payloads: DataFrame) -> DataFrame:
 
     The parse runs before the deduplication on purpose.  The aggregate that
     deduplicates stops later filters on the outcome from being rewritten
-    into the parse expressions (which would evaluate the JSON parse once per
-    reference), and the shuffle carries parsed columns instead of bodies.
+    into the parse expressions (which would evaluate the JSON parse once for
+    every use), and the shuffle carries parsed columns instead of bodies.
     """
     return distinct_payloads(inspect_payloads(payloads))
 

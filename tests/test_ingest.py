@@ -97,6 +97,7 @@ def _payload_rows(spark, bodies, status="ok"):
 
 
 def _body(**changes):
+    """A weather response made up for the test, with ``changes`` applied."""
     doc = {
         "latitude": 13.75,
         "longitude": 100.5,
@@ -117,6 +118,7 @@ def _body(**changes):
 
 
 def test_payload_shapes(spark):
+    # Responses made up for the test, several deliberately broken.
     cases = [
         ("plain", _body(), None),
         ("extra key", _body(elevation=5), None),
@@ -145,6 +147,7 @@ def test_payload_shapes(spark):
 
 
 def test_time_forms(spark):
+    # Time texts made up for the test, valid and broken.
     forms = {
         "2026-08-04T14:15": dt.datetime(2026, 8, 4, 14, 15),
         "2026-08-04T14:15:30": dt.datetime(2026, 8, 4, 14, 15, 30),
@@ -170,6 +173,7 @@ def _records(spark, rows):
 
 
 def test_validation_cases(spark):
+    # Parsed records made up for the test, covering every rule boundary.
     now = dt.datetime(2026, 8, 4, 12, 0, tzinfo=UTC)
     later = now + dt.timedelta(seconds=1)
     nan = float("nan")
@@ -225,6 +229,7 @@ def test_conform_types(spark):
 
 
 def test_resent_reading_keeps_first_values(spark, scratch):
+    # A site and its responses made up for the test: one reading sent twice with changes.
     t0 = dt.datetime(2026, 6, 1, tzinfo=UTC)
     first = _body(latitude=13.75, temperature_2m=31.0, time="2026-05-30T10:00")
     again = _body(latitude=14.0, temperature_2m=33.0, time="2026-05-30T10:00")
