@@ -165,3 +165,33 @@ def test_cosine_distance_cases():
     d = cosine_distances(np.array([[2.0, 0.0], [0.0, 1.0], [-1.0, 0.0], [0.0, 0.0]]), np.array([[1.0, 0.0]]))
     assert d[0, 0] == 0.0 and d[1, 0] == 1.0 and d[2, 0] == 2.0
     assert np.isnan(d[3, 0])
+
+
+def test_local_time_example(spark):
+    locations = spark.createDataFrame([(1, "A", None, Decimal("0.000000"), Decimal("0.000000"))], LOCATIONS)
+    t = dt.datetime(2025, 3, 1, 20, 0, tzinfo=dt.timezone.utc)
+    readings = spark.createDataFrame([(1, 1, t, None, None, None, None)], READINGS)
+    (row,) = D.local_time_view(readings, locations, "Asia/Bangkok").collect()
+    assert row["reading_time"] == dt.datetime(2025, 3, 1, 20, 0)
+    assert row["local_time"] == dt.datetime(2025, 3, 2, 3, 0)
+    assert row["local_date"] == dt.date(2025, 3, 2)
+
+
+def test_filters_and_series(golden):
+    readings, locations = golden
+    assert D.filter_readings(readings, locations, "Old Town", country=None).count() == 1
+    assert D.filter_readings(readings, locations, "Old Town", country="Thailand").count() == 0
+    assert D.filter_readings(readings, locations, "Bangkok", country="Thailand").count() == 5
+    series = D.metric_series(readings, locations, "Tokyo").collect()
+    assert len(series) == 6
+    nulls = [r for r in series if r["value"] is None]
+    assert [(r["metric"], r["reading_time"]) for r in nulls] == [("humidity_percent", T(2026, 8, 2, 0))]
+    options = {(r["country"], r["location_name"]) for r in D.filter_options(readings, locations).collect()}
+    assert (None, "Old Town") in options and ("France", "Paris") not in options
+
+
+def test_history_positions(golden):
+    rows = D.reading_history(*golden, location_name="Bangkok").orderBy("position").collect()
+    assert [r["position"] for r in rows] == [1, 2, 3, 4, 5]
+    assert [r["reading_time"] for r in rows] == sorted((r["reading_time"] for r in rows), reverse=True)
+    assert D.reading_history(*golden, location_name="Nowhere").count() == 0
