@@ -339,6 +339,7 @@ def largest_changes(readings: DataFrame, locations: DataFrame, k: int = 10) -> D
         .orderBy(*ranking)
         .limit(k)
     )
+    # The window numbers the k rows left after the limit, so one task is enough.
     return top.select(
         F.row_number().over(Window.orderBy(*ranking)).alias("rank"),
         "location_name",
