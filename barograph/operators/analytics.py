@@ -533,3 +533,62 @@ SELECT location_name, count(*) AS readings, max(us) / 1000000.0 AS longest_gap_s
        count(*) FILTER (WHERE us > 3600000000) AS long_gaps, max(reading_time) AS last_reading_time
 FROM g GROUP BY location_name
 """
+
+
+def hourly_profile(readings: DataFrame, locations: DataFrame) -> DataFrame:
+    """Mean temperature and humidity per location and UTC hour of day (the daily cycle)."""
+    hourly = (
+        readings.withColumn("hour", F.hour("reading_time"))
+        .groupBy("location_id", "hour")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            exact_mean("temperature_c").alias("avg_temp"),
+            exact_mean("humidity_percent").alias("avg_humidity"),
+        )
+    )
+    return attach_location(hourly, locations).select(
+        "location_name", "hour", "readings", "avg_temp", "avg_humidity"
+    )
+
+
+HOURLY_PROFILE_SQL = f"""
+WITH flat AS ({FLAT_ROWS_SQL})
+SELECT location_name, CAST(hour(timezone('UTC', reading_time)) AS INTEGER) AS hour, count(*) AS readings,
+       CAST(sum(temperature_c) AS DOUBLE) / nullif(count(temperature_c), 0) AS avg_temp,
+       CAST(sum(humidity_percent) AS DOUBLE) / nullif(count(humidity_percent), 0) AS avg_humidity
+FROM flat GROUP BY 1, 2
+"""
+
+
+def stale_sites(
+    sites: DataFrame, readings: DataFrame, locations: DataFrame, as_of, max_age
+) -> DataFrame:
+    """Polled sites whose latest stored reading is older than ``max_age`` at ``as_of``, or missing.
+
+    Sites match locations by exact name.  ``last_reading_time`` is null for a
+    site never stored or without readings.  Latest times are aggregated per
+    location before the join, so the readings table is reduced map-side.
+    """
+    latest = attach_location(
+        readings.groupBy("location_id").agg(F.max("reading_time").alias("last_reading_time")),
+        locations,
+    ).select(F.col("location_name").alias("name"), "last_reading_time")
+    cutoff = F.lit(as_of - max_age)
+    return (
+        sites.select("name", "country").distinct()
+        .join(latest, "name", "left")
+        .where(F.col("last_reading_time").isNull() | (F.col("last_reading_time") < cutoff))
+        .select("name", "country", "last_reading_time")
+    )
+
+
+STALE_SITES_SQL = """
+WITH latest AS (
+  SELECT l.name, max(r.reading_time) AS last_reading_time
+  FROM weather_readings r JOIN locations l ON r.location_id = l.id GROUP BY l.name),
+sites AS (SELECT DISTINCT name, country FROM poll_sites
+          WHERE name IS NOT NULL AND NOT regexp_full_match(name, '[\\s\\x{1c}-\\x{1f}\\x{85}\\x{a0}\\x{1680}\\x{2000}-\\x{200a}\\x{2028}\\x{2029}\\x{202f}\\x{205f}\\x{3000}]*'))
+SELECT s.name, s.country, latest.last_reading_time
+FROM sites s LEFT JOIN latest ON latest.name = s.name
+WHERE latest.last_reading_time IS NULL OR latest.last_reading_time < TIMESTAMPTZ '2026-06-24 00:00:00+00'
+"""

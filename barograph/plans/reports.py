@@ -8,10 +8,13 @@ dashboard opens with.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from barograph.operators import analytics, audits, dashboard
 from barograph.operators.flatten import flat_readings
+from barograph.sources.poll_sites import load_poll_sites
 from barograph.sources.tables import WeatherTables
 
 DEFAULT_LOCATION = "Varnholt Airfield"
@@ -194,3 +197,25 @@ def daily_extremes_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def reading_gaps_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Longest gaps between consecutive readings per location."""
     return analytics.reading_gaps(*_store(spark, data_dir))
+
+
+# Freshness check defaults: a site is stale when its latest reading is more
+# than a week older than the end of the reading window.
+DEFAULT_AS_OF = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
+DEFAULT_MAX_AGE = dt.timedelta(days=7)
+
+
+def hourly_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean temperature and humidity per location and UTC hour of day."""
+    return analytics.hourly_profile(*_store(spark, data_dir))
+
+
+def stale_sites_report(
+    spark: SparkSession,
+    data_dir: str,
+    as_of: dt.datetime = DEFAULT_AS_OF,
+    max_age: dt.timedelta = DEFAULT_MAX_AGE,
+) -> DataFrame:
+    """Polled sites that stopped reporting: no reading within ``max_age`` before ``as_of``."""
+    t = WeatherTables(spark, data_dir)
+    return analytics.stale_sites(load_poll_sites(t.poll_sites), t.readings, t.locations, as_of, max_age)
