@@ -1,0 +1 @@
+"""Column expressions: time parsing and calendar keys, exact means, word bands, vector maths."""
