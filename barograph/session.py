@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -67,3 +68,40 @@ def join_path(base: str, *parts: str) -> str:
     if "://" in base:
         return "/".join([base.rstrip("/"), *parts])
     return os.path.join(base, *parts)
+
+
+_SHIPPED: set = set()
+
+
+def ship_to_executors(spark: SparkSession, package_dir: str) -> None:
+    """Make a local Python package importable in Python workers, once per context.
+
+    Plans that run Python on executors (the fetch, pandas UDFs, NumPy
+    blocks) need their package there.  When it is not installed on the
+    cluster, it is zipped and added with ``addPyFile``, as ``--py-files``
+    would.  The zip goes to a run folder of the checkpoint root when that
+    is a local path, and to a driver-side folder otherwise; Spark's file
+    server distributes it from there.
+    """
+    package_dir = os.path.abspath(package_dir)
+    key = (id(spark.sparkContext), package_dir)
+    if key in _SHIPPED:
+        return
+    root = checkpoint_root(spark)
+    folder = new_run_dir(spark, "pyfiles") if "://" not in root else tempfile.mkdtemp(prefix="barograph-pyfiles-")
+    name = os.path.basename(package_dir)
+    archive = os.path.join(folder, f"{name}.zip")
+    parent = os.path.dirname(package_dir)
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for dirpath, _, files in os.walk(package_dir):
+            for f in files:
+                if f.endswith(".py"):
+                    full = os.path.join(dirpath, f)
+                    zf.write(full, os.path.relpath(full, parent))
+    spark.sparkContext.addPyFile(archive)
+    _SHIPPED.add(key)
+
+
+def ship_barograph(spark: SparkSession) -> None:
+    """Make this package importable in Python workers (see :func:`ship_to_executors`)."""
+    ship_to_executors(spark, os.path.dirname(os.path.abspath(__file__)))

@@ -31,6 +31,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.schemas import PAYLOADS
+from barograph.session import ship_barograph
 
 # Current-conditions variables requested from the service, in UTC.
 CURRENT_VARIABLES = "temperature_2m,relative_humidity_2m,wind_speed_10m"
@@ -134,5 +135,6 @@ def fetch_current_weather(
             out["landed_at"] = pd.to_datetime(out["landed_at"], utc=True)
             yield out
 
+    ship_barograph(sites.sparkSession)
     fetched = sites.repartition(parallel_requests).mapInPandas(run, PAYLOADS)
     return fetched.withColumn("landed_at", F.current_timestamp())
