@@ -378,7 +378,7 @@ def arrival_latency(readings: DataFrame, locations: DataFrame, late_after_s: flo
         .groupBy("location_id")
         .agg(
             F.count(F.lit(1)).alias("readings"),
-            (F.sum("latency_us").cast("double") / F.count(F.lit(1)) / 1_000_000.0).alias(
+            (F.sum(F.col("latency_us").cast("decimal(38,0)")).cast("double") / F.count(F.lit(1)) / 1_000_000.0).alias(
                 "mean_latency_s"
             ),
             (F.max("latency_us") / 1_000_000.0).alias("max_latency_s"),

@@ -7,8 +7,9 @@ kept; text where a number belongs, an unreadable time or a body that is not
 a JSON object is ``malformed``.
 
 The service may send a bare ``NaN`` token, which is not JSON.  Before
-parsing, such tokens in value position are rewritten to a marker string,
-which the parser then reads back as the number NaN.
+parsing a body that fails as it is, such tokens in value position are
+rewritten to a marker string, which the parser then reads back as the number
+NaN.
 """
 
 from __future__ import annotations
@@ -23,8 +24,13 @@ from barograph.sources.tables import spread
 
 # Marker that stands for a bare NaN token after the rewrite.
 BARE_NAN = "<bare NaN>"
-# A bare NaN in value position: after ':', '[' or ',' and before ',', '}' or ']'.
-_BARE_NAN_TOKEN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
+# A bare NaN in value position: after ':', '[' or ',' and before ',', '}' or ']',
+# outside quoted text, so that only whole strings follow it.
+_BARE_NAN_TOKEN = (
+    r"([:\[,]\s*)NaN(?=\s*[,}\]]"
+    r'(?:[^"\\]++|"(?:[^"\\]++|\\.)*+")*+$)'
+)
+_JSON_SPACE = " \t\n\r"
 
 # Response keys of the three measurements, by stored column name.
 MEASUREMENT_KEYS = {
@@ -39,10 +45,8 @@ _NUMBER_TYPES = ["BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT"]
 def parse_body(body: str | Column) -> Column:
     """The body as a VARIANT, with bare NaN tokens read as a marker; null if not JSON."""
     b = F.col(body) if isinstance(body, str) else body
-    rewritten = F.when(
-        b.contains("NaN"), F.regexp_replace(b, _BARE_NAN_TOKEN, f'$1"{BARE_NAN}"')
-    ).otherwise(b)
-    return F.try_parse_json(rewritten)
+    rewritten = F.when(b.contains("NaN"), F.regexp_replace(b, _BARE_NAN_TOKEN, f'$1"{BARE_NAN}"'))
+    return F.coalesce(F.try_parse_json(b), F.try_parse_json(rewritten))
 
 
 def field(v: Column, path: str) -> Column:
@@ -98,7 +102,7 @@ def inspect_payloads(payloads: DataFrame) -> DataFrame:
     v = parse_body("body")
     df = spread(payloads).select(
         *_LANDED,
-        (F.ltrim(F.col("body")).startswith("{") & v.isNotNull()).alias("_is_object"),
+        (F.ltrim(F.col("body"), F.lit(_JSON_SPACE)).startswith("{") & v.isNotNull()).alias("_is_object"),
         F.try_variant_get(v, "$", _TOP_FIELDS).alias("_top"),
     )
     df = df.select(

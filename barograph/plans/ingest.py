@@ -10,9 +10,9 @@ any point:
 3. append new locations, then their readings, then the rejects.
 
 A rerun over the same payloads finds every name and key stored and inserts
-nothing.  If a run stops after step 3 appended the locations but before the
-readings, the rerun sees the names as known and inserts the readings under
-the ids already written.
+nothing.  A run that stopped can also be resumed with its own work folder:
+it keeps the decisions staged so far, appends only what is missing, and reports
+the same rows and counts as a run that never stopped.
 """
 
 from __future__ import annotations
@@ -29,6 +29,7 @@ from barograph.operators import payloads as P
 from barograph.operators import quality as Q
 from barograph.operators.ingest import IngestPlan, classify_payloads
 from barograph.session import join_path, new_run_dir
+from barograph.sources.fetch import Transport, land_current_weather
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
@@ -59,9 +60,19 @@ REPORT_COLUMNS = [
 
 
 def stage(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to a new folder and read it back: a stable, lineage-free copy."""
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    """Write ``df`` to ``path`` and read it back: a stable, lineage-free copy.
+
+    A copy that an earlier attempt finished is used as it is.
+    """
+    if not is_written(df.sparkSession, path):
+        df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
 def weather_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
@@ -76,6 +87,13 @@ class IngestResult:
     outcome_counts: DataFrame
     rejects: DataFrame
     new_locations: DataFrame
+    creation_report: DataFrame
+
+
+def _add_rejects(store: TableStore, rejects: DataFrame) -> None:
+    """Append the rejects whose payload isn't in the quarantine yet."""
+    known = store.read_appended("quarantine").select("payload_id")
+    store.append("quarantine", rejects.join(known, "payload_id", "left_anti"))
 
 
 def ingest(
@@ -84,8 +102,16 @@ def ingest(
     work_dir: str,
     now: dt.datetime = DEFAULT_NOW,
 ) -> IngestResult:
-    """Parse, validate and store one batch of landed payloads (see module notes)."""
-    classified = stage(classify_payloads(payloads, now), join_path(work_dir, "records"))
+    """Parse, validate and store one batch of landed payloads (see module notes).
+
+    Call it again with the same ``work_dir`` and payloads to resume a run that
+    stopped.  The payloads are parsed again then, because a stream must read each
+    batch whole; the decisions stay.
+    """
+    resumed = is_written(store.spark, join_path(work_dir, "decisions"))
+    records = join_path(work_dir, "records")
+    classify_payloads(payloads, now).write.mode("overwrite").parquet(records)
+    classified = store.spark.read.parquet(records)
     bounds = (
         classified.where(F.col("stage").isNull())
         .agg(F.min(F.unix_micros("reading_time")), F.max(F.unix_micros("reading_time")))
@@ -94,46 +120,69 @@ def ingest(
     time_bounds = None
     if bounds[0] is not None:
         time_bounds = (instant_from_micros(bounds[0]), instant_from_micros(bounds[1]))
-    plan = IngestPlan(classified, store.read("locations"), store.read("weather_readings"), time_bounds)
+    plan = IngestPlan(classified, store.read("locations"), store.read("weather_readings"), time_bounds, store.largest_id("weather_readings"))
     # Pin each staged step into the plan, so later steps read it instead of recomputing it.
     plan.new_locations = stage(plan.new_locations, join_path(work_dir, "new_locations"))
     plan.decisions = stage(plan.decisions, join_path(work_dir, "decisions"))
     outcomes = stage(plan.outcome_counts.coalesce(1), join_path(work_dir, "outcomes"))
+    inserted = stage(plan.inserted, join_path(work_dir, "inserted"))
+    new_locations = plan.new_locations
+    if resumed:
+        new_locations = new_locations.join(store.read_appended("locations").select("id"), "id", "left_anti")
+        stored = store.read_appended("weather_readings").select("id")
+        missing = inserted.join(stored, "id", "left_anti")
+    else:
+        missing = inserted
     # Each append is skipped when empty; the checks read staged data only.
-    if not plan.new_locations.isEmpty():
-        store.append("locations", plan.new_locations)
-    if not plan.report.isEmpty():
-        # Ids depend only on the staged decisions and the store before this run.
-        store.append("weather_readings", plan.inserted, by_month=True)
+    if not new_locations.isEmpty():
+        store.append("locations", new_locations)
+    largest = inserted.agg(F.max("id")).first()[0]
+    if largest is not None and not missing.isEmpty():
+        store.reserve_ids("weather_readings", largest)
+        store.append("weather_readings", missing, by_month=True)
     rejects = plan.rejects
     if not rejects.isEmpty():
-        store.append("quarantine", rejects)
+        _add_rejects(store, rejects)
     return IngestResult(
         report=plan.report,
         outcome_counts=outcomes,
         rejects=rejects,
         new_locations=plan.new_locations,
+        creation_report=plan.creation_report,
     )
 
 
-def ingest_payloads_job(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+def ingest_payloads_job(
+    spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW, store_dir: str | None = None
+) -> DataFrame:
     """Run the ingest over the folder's payloads against its stored tables.
 
-    New rows go to a fresh store folder under the checkpoint root; the
-    folder's own tables are never modified.  Returns the inserted readings.
+    New rows go to ``store_dir``, where later runs find them, or to a fresh
+    folder under the checkpoint root.  The folder's own tables are never
+    modified.  Returns the inserted readings.
     """
     run_dir = new_run_dir(spark, "ingest")
-    store = weather_store(spark, data_dir, join_path(run_dir, "store"))
+    store = weather_store(spark, data_dir, store_dir or join_path(run_dir, "store"))
     result = ingest(WeatherTables(spark, data_dir).payloads, store, join_path(run_dir, "work"), now)
     return result.report
 
 
+def poll_and_ingest(sites: DataFrame, transport: Transport, store: TableStore, now: dt.datetime, **limits) -> IngestResult:
+    """One polling run: request every site, land the responses and ingest them into ``store``.
+
+    ``limits`` are the request limits of :func:`fetch_current_weather`.
+    """
+    run_dir = new_run_dir(store.spark, "poll")
+    landed = land_current_weather(sites, transport, join_path(run_dir, "landing"), **limits)
+    return ingest(landed, store, join_path(run_dir, "work"), now)
+
+
 def quarantine_rejects_job(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
     """Append every rejected payload, with its stage and failed fields, to a quarantine table."""
     run_dir = new_run_dir(spark, "quarantine")
     store = weather_store(spark, data_dir, join_path(run_dir, "store"))
     classified = classify_payloads(WeatherTables(spark, data_dir).payloads, now)
-    store.append("quarantine", IngestPlan(classified, None, None).rejects)
+    _add_rejects(store, IngestPlan(classified, None, None).rejects)
     return store.read_appended("quarantine")
 
 

@@ -63,10 +63,10 @@ def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, e
     )
 
 
-def backfill_embeddings_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Backfill the folder's pending readings into a new vector table under the checkpoint root."""
+def backfill_embeddings_job(spark: SparkSession, data_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Backfill the folder's pending readings into a vector table under ``store_dir``, or a new one."""
     run_dir = new_run_dir(spark, "embeddings")
-    store = vector_store(spark, data_dir, join_path(run_dir, "store"))
+    store = vector_store(spark, data_dir, store_dir or join_path(run_dir, "store"))
     return backfill_embeddings(WeatherTables(spark, data_dir).readings, store, join_path(run_dir, "work"))
 
 
@@ -87,8 +87,14 @@ def embed_descriptions_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _usable(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _usable_in_store(spark, data_dir, None)
+
+
+def _usable_in_store(spark: SparkSession, data_dir: str, store_dir: str | None) -> DataFrame:
+    """Usable vectors of the folder, with those a backfill appended under ``store_dir``."""
     t = WeatherTables(spark, data_dir)
-    return S.usable_vectors(t.reading_vectors, t.readings, t.locations)
+    vectors = stored_vectors(vector_store(spark, data_dir, store_dir)) if store_dir else t.reading_vectors
+    return S.usable_vectors(vectors, t.readings, t.locations)
 
 
 def latest_embedded_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,11 +116,18 @@ def nearest_exact_report(spark: SparkSession, data_dir: str, k: int = 5) -> Data
 
 
 def similar_readings_report(
-    spark: SparkSession, data_dir: str, location_name: str = DEFAULT_LOCATION, k: int = 5
+    spark: SparkSession,
+    data_dir: str,
+    location_name: str = DEFAULT_LOCATION,
+    k: int = 5,
+    store_dir: str | None = None,
 ) -> DataFrame:
-    """Readings most like one location's latest embedded reading, with their sentences."""
+    """Readings most like one location's latest embedded reading, with their sentences.
+
+    With the ``store_dir`` of a backfill, its vectors are searched too.
+    """
     t = WeatherTables(spark, data_dir)
-    usable = S.usable_vectors(t.reading_vectors, t.readings, t.locations)
+    usable = _usable_in_store(spark, data_dir, store_dir)
     near = S.similar_readings(usable, location_name, k=k)
     sentences = t.readings.select("id", "reading_time", weather_sentence().alias("weather_description"))
     return near.join(sentences, "id").select(

@@ -18,11 +18,13 @@ The transport is a parameter: a callable that takes one site (a dict with
 from __future__ import annotations
 
 import datetime as dt
+import http.client
 import json
 import time
 import urllib.error
 import urllib.parse
 import urllib.request
+import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -31,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barograph.schemas import PAYLOADS
-from barograph.session import ship_barograph
+from barograph.session import join_path, ship_barograph
 
 # Current-conditions variables requested from the service, in UTC.
 CURRENT_VARIABLES = "temperature_2m,relative_humidity_2m,wind_speed_10m"
@@ -87,7 +89,7 @@ def fetch_one(
                 time.sleep(retry_pause_s)
                 continue
             return _landing(site, "timeout", attempts, None, None, now())
-        except ConnectionError:
+        except (ConnectionError, http.client.HTTPException):
             return _landing(site, "connection_error", attempts, None, None, now())
         if code != 200:
             return _landing(site, "http_error", attempts, code, body, now())
@@ -113,6 +115,17 @@ def _landing(site, status, attempts, code, body, fetched_at) -> dict:
     }
 
 
+def land_current_weather(sites: DataFrame, transport: Transport, landing_dir: str, **limits) -> DataFrame:
+    """Request every site once, write the responses as new files under ``landing_dir`` and return those.
+
+    Reading the result again requests nothing.  ``limits`` are those of
+    :func:`fetch_current_weather`.
+    """
+    path = join_path(landing_dir, f"responses-{uuid.uuid4().hex[:12]}")
+    fetch_current_weather(sites, transport, **limits).write.parquet(path)
+    return sites.sparkSession.read.schema(PAYLOADS).parquet(path)
+
+
 def fetch_current_weather(
     sites: DataFrame,
     transport: Transport,

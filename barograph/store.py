@@ -10,12 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from barograph.schemas import TABLE_SCHEMAS
 from barograph.session import join_path
 from barograph.sources.tables import read_table_or_none
 
 
+ID_MARKS = "id_marks"
+ID_MARKS_SCHEMA = StructType([StructField("table", StringType()), StructField("largest", LongType())])
+
+
 class TableStore:
     """Tables read from ``base`` paths plus parts appended under ``root``."""
 
@@ -29,7 +34,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self.base = dict(base or {})
-        self.schemas = {**TABLE_SCHEMAS, **(schemas or {})}
+        self.schemas = {**TABLE_SCHEMAS, ID_MARKS: ID_MARKS_SCHEMA, **(schemas or {})}
 
     def ensure(self, name: str) -> None:
         """Create the table's appended folder as an empty typed table if it is absent."""
@@ -66,19 +71,42 @@ class TableStore:
             return self.spark.createDataFrame([], schema)
         return df.select(*[f.name for f in schema.fields])
 
+    def largest_id(self, name: str) -> int:
+        """Largest id given to the table's rows so far, 0 if there are none.
+
+        The table is scanned once in a store's life; later calls read what
+        :meth:`reserve_ids` recorded.
+        """
+        marks = self.read_appended(ID_MARKS).where(F.col("table") == name).agg(F.max("largest")).first()[0]
+        if marks is None:
+            marks = self.read(name).agg(F.max("id")).first()[0] or 0
+            self.reserve_ids(name, marks)
+        return marks
+
+    def reserve_ids(self, name: str, largest: int) -> None:
+        """Record that ids up to ``largest`` are taken.
+
+        Call it before appending the rows that use them: a run that stops in
+        between leaves a gap, never a repeated id.
+        """
+        mark = self.spark.createDataFrame([(name, largest)], self.schemas[ID_MARKS])
+        mark.coalesce(1).write.mode("append").parquet(self.appended_path(ID_MARKS))
+
     def append(self, name: str, rows: DataFrame, by_month: bool = False) -> None:
         """Append ``rows`` (cast to the table's schema) as new files.
 
-        ``by_month`` partitions the files by the UTC month of
-        ``reading_time`` (folders ``reading_month=yyyy-MM``), so time filters
-        prune whole folders while one append writes one file per month it
-        touches rather than a small file per day.
+        ``by_month`` puts the files in folders by the UTC month of
+        ``reading_time`` (``reading_month=yyyy-MM``).  Small months share a task,
+        and a large one is split by size over several tasks and files.  Rows are
+        sorted by location and time, so filters on either skip row groups.
         """
         schema = self.schemas[name]
         out = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
         if by_month:
-            out = out.withColumn("reading_month", F.date_format("reading_time", "yyyy-MM")).repartition(
-                "reading_month"
+            out = (
+                out.withColumn("reading_month", F.date_format("reading_time", "yyyy-MM"))
+                .hint("rebalance", "reading_month")
+                .sortWithinPartitions("reading_month", "location_id", "reading_time")
             )
             out.write.mode("append").partitionBy("reading_month").parquet(self.appended_path(name))
         else:

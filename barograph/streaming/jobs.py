@@ -5,11 +5,11 @@
   ``dropDuplicates`` and no watermark, because uniqueness has no time limit;
   each micro-batch then runs the batch ingest against the store, which
   holds the stored tables plus everything the stream wrote so far.  A
-  retried micro-batch finds its own earlier inserts stored and adds only
-  what is missing, so no reading is repeated or lost.
+  retried micro-batch resumes from the decisions staged under its batch id,
+  so readings, report and counts come out as if it had never stopped.
 * :func:`outcome_counts_stream` keeps running counts of fetch outcomes.
 * :func:`flat_copy_stream` copies stored readings, joined to their
-  locations, to a folder of its own through the exactly-once file sink.
+  locations as they are by then, to a folder of its own, each micro-batch once.
 * :func:`embedding_stream` embeds complete readings as they arrive.
 
 Each function starts a query and returns it; ``trigger`` defaults to
@@ -22,6 +22,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -81,9 +82,8 @@ def ingest_stream(
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
-        work = join_path(out_dir, "work", f"batch-{batch_id}-{os.urandom(4).hex()}")
-        result = ingest(batch, store, work, now)
-        _write_batch_partition(result.report, join_path(out_dir, "report"), batch_id)
+        result = ingest(batch, store, join_path(out_dir, "work", f"batch-{batch_id}"), now)
+        _write_batch_partition(result.creation_report, join_path(out_dir, "report"), batch_id)
         _write_batch_partition(result.outcome_counts, join_path(out_dir, "outcome_counts"), batch_id)
 
     writer = (
@@ -136,7 +136,7 @@ def outcome_counts_stream(
 
 def flat_copy_stream(
     readings: DataFrame,
-    locations: DataFrame,
+    read_locations: Callable[[], DataFrame],
     out_path: str,
     checkpoint: str,
     trigger: dict | None = None,
@@ -144,17 +144,16 @@ def flat_copy_stream(
     """Copy each streamed reading that has a location, flattened, to ``out_path`` exactly once.
 
     Unlike the mark-based sync, nothing depends on reading_time, so late
-    readings are copied too.  The file sink commits each micro-batch in its
-    own log, so the folder must not be shared with batch writers.
+    readings are copied too.  ``read_locations`` is called for every
+    micro-batch, so locations added while the stream runs are found.  A
+    retried micro-batch replaces its own partition of the folder.
     """
-    flat = readings.join(location_dimension(locations), "location_id", "inner")
-    writer = (
-        to_flat_copy(flat)
-        .writeStream.format("parquet")
-        .option("path", out_path)
-        .option("checkpointLocation", checkpoint)
-        .outputMode("append")
-    )
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        flat = batch.join(location_dimension(read_locations()), "location_id", "inner")
+        _write_batch_partition(to_flat_copy(flat), out_path, batch_id)
+
+    writer = readings.writeStream.foreachBatch(run_batch).option("checkpointLocation", checkpoint)
     return _start(writer, trigger)
 
 
@@ -208,14 +207,13 @@ def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_
 
 
 def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Copy the folder's readings, flattened, through the streaming file sink."""
+    """Copy the folder's readings, flattened, as a stream."""
     use_utc(spark)
     run = new_run_dir(spark, "stream-sync")
     readings = read_stream(spark, table_path(data_dir, "weather_readings"), READINGS, max_files_per_trigger)
     out = join_path(run, "flat")
-    locations = WeatherTables(spark, data_dir).locations
-    _run_to_end(flat_copy_stream(readings, locations, out, join_path(run, "checkpoint")))
-    return spark.read.schema(FLAT_COPY).parquet(out)
+    _run_to_end(flat_copy_stream(readings, lambda: WeatherTables(spark, data_dir).locations, out, join_path(run, "checkpoint")))
+    return spark.read.schema(FLAT_COPY).parquet(out).select(FLAT_COPY.names)
 
 
 def stream_embeddings_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

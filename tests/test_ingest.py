@@ -146,6 +146,17 @@ def test_payload_shapes(spark):
     assert parsed["nan"].temperature_c != parsed["nan"].temperature_c
 
 
+def test_bodies_with_leading_white_space_and_quoted_nan(spark):
+    # Bodies made up for the test.
+    quoted = _body()[:-1] + ', "note": "a [NaN] b"}'
+    bare = quoted.replace('"latitude": 13.75', '"latitude": NaN')
+    assert bare != quoted
+    df = _payload_rows(spark, [("line break", "\n\t " + _body()), ("quoted", quoted), ("both", bare)])
+    parsed = {r.location_name: r.latitude for r in P.parse_payloads(df).collect()}
+    assert parsed["line break"] == parsed["quoted"] == 13.75
+    assert parsed["both"] != parsed["both"]
+
+
 def test_time_forms(spark):
     # Time texts made up for the test, valid and broken.
     forms = {

@@ -89,9 +89,9 @@ def test_flat_copy_stream_copies_late_readings_once(spark, sf0001, scratch):
     landing = os.path.join(scratch, "landing")
     out, ck = os.path.join(scratch, "flat"), os.path.join(scratch, "ck")
     _move_into(landing, pieces[:2])
-    J.flat_copy_stream(J.read_stream(spark, landing, READINGS, 1), t.locations, out, ck).awaitTermination()
+    J.flat_copy_stream(J.read_stream(spark, landing, READINGS, 1), lambda: t.locations, out, ck).awaitTermination()
     _move_into(landing, pieces[2:])
-    J.flat_copy_stream(J.read_stream(spark, landing, READINGS, 1), t.locations, out, ck).awaitTermination()
+    J.flat_copy_stream(J.read_stream(spark, landing, READINGS, 1), lambda: t.locations, out, ck).awaitTermination()
     copied = spark_rows(spark.read.schema(FLAT_COPY).parquet(out))
     expected = t.readings.join(t.locations.withColumnRenamed("id", "location_id"), "location_id").count()
     assert len(copied) == expected
