@@ -53,7 +53,7 @@ def anchored_blocks(raw: bytes, length: int = LENGTH) -> list[tuple[int, int, in
     return out
 
 
-_BLOCK = pa.schema([(c, pa.int64()) for c in ("doc_id", "anchor", "block", "at", "starts")])
+_BLOCK = pa.schema([(c, pa.int64()) for c in ("doc_id", "anchor", "block", "starts")] + [("places", pa.list_(pa.int64()))])
 
 
 def _signed(x: int) -> int:
@@ -61,19 +61,23 @@ def _signed(x: int) -> int:
 
 
 def list_blocks(docs: DataFrame) -> DataFrame:
-    """The blocks of each text: hashes of their anchor and content, their place ``at`` and number of ``starts``."""
+    """The distinct blocks of each text: hashes of their anchor and content, number of ``starts``, and ``places``.
+
+    A text that repeats one line many times has one row for it.
+    """
 
     def make():
         def split(rows: dict) -> dict:
             out = {name: [] for name in _BLOCK.names}
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
                 raw = (text or "").encode()
+                places: dict[tuple[int, int, int], list[int]] = {}
                 for first, last, anchor in anchored_blocks(raw):
-                    out["doc_id"].append(doc_id)
-                    out["anchor"].append(_signed(xxhash.xxh3_64_intdigest(raw[anchor : anchor + ANCHOR])))
-                    out["block"].append(_signed(xxhash.xxh3_64_intdigest(raw[first : last + LENGTH])))
-                    out["at"].append(first)
-                    out["starts"].append(last - first + 1)
+                    hashes = (xxhash.xxh3_64_intdigest(x) for x in (raw[anchor : anchor + ANCHOR], raw[first : last + LENGTH]))
+                    places.setdefault((*map(_signed, hashes), last - first + 1), []).append(first)
+                for block, found in places.items():
+                    for name, value in zip(out, (doc_id, *block, found)):
+                        out[name].append(value)
             return out
 
         return split
@@ -245,7 +249,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     Returns doc_id and ``runs``, not joined and in no order, for documents that have any.
     """
     blocks = stage(list_blocks(docs), "blocks")
-    distinct = blocks.groupBy("anchor", "block").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at", "starts")).alias("first"))
+    distinct = blocks.groupBy("anchor", "block").agg(
+        F.sum(F.size("places")).alias("n"), F.min(F.struct("doc_id", F.col("places")[0].alias("at"), "starts")).alias("first")
+    )
     anchors = distinct.groupBy("anchor").agg(F.count("*").alias("contents"), F.sum("n").alias("uses")).filter("uses > 1")
     known = stage(distinct.join(anchors, "anchor").select("anchor", "block", "n", "contents", "first.*"), "repeated-blocks")
 
@@ -255,11 +261,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     whole = known.filter("n > 1").select("anchor", "block", F.array(F.array(F.lit(0), F.col("starts") + LENGTH - 1)).alias("runs"))
     single = known.filter("n = 1").select("anchor", "block")
     covered = whole.unionByName(parts.join(single, ["anchor", "block"], "left_semi"))
-    placed = blocks.join(covered, ["anchor", "block"]).select(
-        "doc_id", F.explode("runs").alias("run"), "at"
-    )
-    run = F.array(F.col("run")[0] + F.col("at"), F.col("run")[1] + F.col("at"))
-    return placed.groupBy("doc_id").agg(F.collect_list(run).alias("runs"))
+    moved = F.transform("places", lambda at: F.transform("runs", lambda run: F.transform(run, lambda x: x + at)))
+    placed = blocks.join(covered, ["anchor", "block"]).select("doc_id", F.flatten(moved).alias("runs"))
+    return placed.groupBy("doc_id").agg(F.flatten(F.collect_list("runs")).alias("runs"))
 
 
 _KEPT = pa.schema(
