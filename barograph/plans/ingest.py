@@ -27,9 +27,10 @@ from pyspark.sql.types import ArrayType, StringType, StructField, StructType, Ti
 from barograph.functions.time import instant_from_micros
 from barograph.operators import payloads as P
 from barograph.operators import quality as Q
+from barograph.operators.points import moved_points
 from barograph.operators.ingest import IngestPlan, classify_payloads
 from barograph.session import join_path, new_run_dir
-from barograph.sources.fetch import Transport, land_current_weather
+from barograph.sources.fetch import Transport, land_current_weather, number_requests
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
@@ -88,6 +89,8 @@ class IngestResult:
     rejects: DataFrame
     new_locations: DataFrame
     creation_report: DataFrame
+    accepted: DataFrame
+    outcomes: DataFrame
 
 
 def _add_rejects(store: TableStore, rejects: DataFrame) -> None:
@@ -149,6 +152,8 @@ def ingest(
         rejects=rejects,
         new_locations=plan.new_locations,
         creation_report=plan.creation_report,
+        accepted=plan.accepted,
+        outcomes=plan.outcomes,
     )
 
 
@@ -167,14 +172,33 @@ def ingest_payloads_job(
     return result.report
 
 
-def poll_and_ingest(sites: DataFrame, transport: Transport, store: TableStore, now: dt.datetime, **limits) -> IngestResult:
-    """One polling run: request every site, land the responses and ingest them into ``store``.
+def poll_and_ingest(sites: DataFrame, transport: Transport, store: TableStore, now: dt.datetime, **limits) -> DataFrame:
+    """One polling run: request every site, land the responses, ingest them into ``store`` and report each site.
 
     ``limits`` are the request limits of :func:`fetch_current_weather`.
     """
     run_dir = new_run_dir(store.spark, "poll")
-    landed = land_current_weather(sites, transport, join_path(run_dir, "landing"), **limits)
-    return ingest(landed, store, join_path(run_dir, "work"), now)
+    numbered = stage(number_requests(sites), join_path(run_dir, "sites"))
+    landed = land_current_weather(numbered, transport, join_path(run_dir, "landing"), **limits)
+    return poll_report(numbered, landed, ingest(landed, store, join_path(run_dir, "work"), now))
+
+
+def poll_report(sites: DataFrame, landed: DataFrame, result: IngestResult) -> DataFrame:
+    """What became of each site of a polling run (``sites`` has the payload_id of its landing row)."""
+    requests = landed.select("payload_id", "attempts", "status")
+    stored = result.report.select(
+        "payload_id", "reading_time", "temperature_c", "humidity_percent", "wind_speed_kmh", "new_location"
+    )
+    return (
+        sites.join(requests, "payload_id")
+        .join(result.outcomes, "payload_id")
+        .join(stored, "payload_id", "left")
+        .select(
+            "name", "country", "lat", "lon", "attempts", "status", "outcome", "reading_time",
+            "temperature_c", "humidity_percent", "wind_speed_kmh",
+            F.coalesce("new_location", F.lit(False)).alias("new_location"),
+        )
+    )
 
 
 def quarantine_rejects_job(spark: SparkSession, data_dir: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
@@ -201,6 +225,11 @@ def parse_payloads_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.parse_payloads(WeatherTables(spark, data_dir).payloads)
 
 
+def moved_points_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Locations whose responses came from other points than the stored one."""
+    return moved_points(parse_payloads_report(spark, data_dir), WeatherTables(spark, data_dir).locations)
+
+
 def response_times_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each ok response's time text and its UTC instant (null when unreadable)."""
     return P.response_times(WeatherTables(spark, data_dir).payloads)

@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from barograph.operators import analytics, audits, dashboard
+from barograph.operators import analytics, audits, dashboard, yearly
 from barograph.operators.flatten import flat_readings
 from barograph.sources.poll_sites import load_poll_sites
 from barograph.sources.tables import WeatherTables
@@ -219,3 +219,9 @@ def stale_sites_report(
     """Polled sites that stopped reporting: no reading within ``max_age`` before ``as_of``."""
     t = WeatherTables(spark, data_dir)
     return analytics.stale_sites(load_poll_sites(t.poll_sites), t.readings, t.locations, as_of, max_age)
+
+
+def year_over_year_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly mean temperature beside that of the same month a year earlier."""
+    t = WeatherTables(spark, data_dir)
+    return yearly.year_over_year(t.legacy_readings, t.readings, t.locations)

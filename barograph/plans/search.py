@@ -17,6 +17,9 @@ from barograph.session import join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
+# Vectors embedded later than this join lists trained on the earlier ones.
+DEFAULT_TRAINING_CUT = dt.datetime(2026, 7, 6, tzinfo=dt.timezone.utc)
+
 # Vectors written by the backfill: one row per reading, with its sentence.
 READING_EMBEDDINGS = StructType(
     [
@@ -135,11 +138,54 @@ def similar_readings_report(
     )
 
 
+def reembed_and_search(spark: SparkSession, data_dir: str, k: int = 5, encoder=None) -> DataFrame:
+    """Give every complete reading a vector of one encoder, then find the ``k`` most like each location's latest.
+
+    The vectors go to a new table, which is all that the search reads, so none of
+    an earlier encoder stays in use.  Readings with one sentence have one vector,
+    so they are told apart by sentence.
+    """
+    t = WeatherTables(spark, data_dir)
+    store = TableStore(spark, new_run_dir(spark, "reembed"), schemas={"reading_embeddings": READING_EMBEDDINGS})
+    complete = S.attach_location(t.readings.dropna(subset=E.MEASUREMENTS), t.locations)
+    rows = E.embed_readings(complete, encoder)
+    store.append("reading_embeddings", rows.withColumn("embedded_at", F.current_timestamp()))
+    vectors = store.read("reading_embeddings").select("id", "weather_description", "embedding")
+    usable = complete.select("id", "location_name", "reading_time").join(vectors, "id")
+    latest = F.max_by(F.struct("id", "weather_description", "embedding"), F.struct("reading_time", -F.col("id")))
+    anchors = usable.groupBy("location_name").agg(latest.alias("a")).select("location_name", "a.*")
+    near = S.nearest_exact(usable, anchors, k=k, vector="weather_description")
+    names = anchors.select(
+        F.col("location_name").alias("anchor_location"), F.col("id").alias("anchor_id"), F.col("weather_description").alias("anchor_description")
+    )
+    sentences = S.lowest_ids_per_vector(vectors.drop("embedding"), k + 1, "weather_description").drop("vec_key")
+    return near.join(names, "anchor_location").join(sentences, "id").select(
+        "anchor_location", "rank", "anchor_id", "anchor_description", "id", "location_name", "weather_description", "distance"
+    )
+
+
+def extend_vector_lists(
+    spark: SparkSession, data_dir: str, cut: dt.datetime = DEFAULT_TRAINING_CUT, lists_dir: str | None = None
+) -> DataFrame:
+    """Train and save lists on the vectors written up to ``cut``, add the later ones, and describe each list."""
+    t = WeatherTables(spark, data_dir)
+    lists = IVF.SavedLists(spark, lists_dir or new_run_dir(spark, "lists"))
+    early = t.reading_vectors.where(F.col("embedded_at") <= F.lit(cut))
+    lists.train(S.usable_vectors(early, t.readings, t.locations))
+    lists.add(_usable(spark, data_dir))
+    return lists.sizes()
+
+
 def nearest_ivf_report(
-    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = IVF.DEFAULT_PROBES
+    spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = IVF.DEFAULT_PROBES, lists_dir: str | None = None
 ) -> DataFrame:
-    """Approximate k nearest readings of every location's anchor through inverted lists."""
+    """Approximate k nearest readings of every location's anchor through inverted lists.
+
+    With the ``lists_dir`` of saved lists nothing is trained, and only their vectors are searched.
+    """
     usable = _usable(spark, data_dir)
+    if lists_dir:
+        return IVF.SavedLists(spark, lists_dir).nearest(S.latest_embedded(usable), k, nprobe)
     return IVF.nearest_ivf(usable, S.latest_embedded(usable), k=k, nprobe=nprobe)
 
 

@@ -28,7 +28,6 @@ import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,10 +74,16 @@ def fetch_one(
     transport: Transport,
     retry_pause_s: float = 2.0,
     max_retries: int = 1,
-    clock: Callable[[], dt.datetime] | None = None,
+    clock: Callable[[dict, int], dt.datetime] | None = None,
 ) -> dict:
-    """One site's landing row: status, attempts, HTTP code and body."""
-    now = clock or (lambda: dt.datetime.now(dt.timezone.utc))
+    """One site's landing row: status, attempts, HTTP code and body.
+
+    ``clock`` gives the time at which a site's request of that number ended.
+    """
+
+    def now() -> dt.datetime:
+        return clock(site, attempts) if clock else dt.datetime.now(dt.timezone.utc)
+
     attempts = 0
     while True:
         attempts += 1
@@ -91,7 +96,7 @@ def fetch_one(
             return _landing(site, "timeout", attempts, None, None, now())
         except (ConnectionError, http.client.HTTPException):
             return _landing(site, "connection_error", attempts, None, None, now())
-        if code != 200:
+        if code >= 400:
             return _landing(site, "http_error", attempts, code, body, now())
         try:
             json.loads(body)
@@ -101,13 +106,12 @@ def fetch_one(
 
 
 def _landing(site, status, attempts, code, body, fetched_at) -> dict:
-    key = f"{site.get('name')}|{site.get('lat')}|{site.get('lon')}|{fetched_at.isoformat()}"
     return {
-        "payload_id": xxhash.xxh64_intdigest(key) >> 1,
+        "payload_id": site.get("payload_id"),
         "site_name": site.get("name"),
         "country": site.get("country"),
         "fetched_at": fetched_at,
-        "landed_at": None,
+        "landed_at": fetched_at,
         "status": status,
         "attempts": attempts,
         "http_status": code,
@@ -115,6 +119,18 @@ def _landing(site, status, attempts, code, body, fetched_at) -> dict:
     }
 
 
+def number_requests(sites: DataFrame) -> DataFrame:
+    """Sites with the ``payload_id`` of their landing row; numbers given before are kept.
+
+    The numbers are hashes of the site and of a name made up for the run.
+    """
+    if "payload_id" in sites.columns:
+        return sites
+    site = [F.coalesce(F.col(c).cast("string"), F.lit("")) for c in ("name", "country", "lat", "lon")]
+    number = F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), *site), 1)
+    return sites.withColumn("payload_id", number)
+
+
 def land_current_weather(sites: DataFrame, transport: Transport, landing_dir: str, **limits) -> DataFrame:
     """Request every site once, write the responses as new files under ``landing_dir`` and return those.
 
@@ -132,15 +148,16 @@ def fetch_current_weather(
     parallel_requests: int = 8,
     pause_s: float = 1.0,
     retry_pause_s: float = 2.0,
+    clock: Callable[[dict, int], dt.datetime] | None = None,
 ) -> DataFrame:
-    """Landing rows of one request round over ``sites``; ``landed_at`` is set on return."""
+    """Landing rows of one request round over ``sites``, whose entries differ in name, country or place."""
     columns = PAYLOADS.fieldNames()
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             rows = []
             for site in batch.to_dict("records"):
-                rows.append(fetch_one(site, transport, retry_pause_s=retry_pause_s))
+                rows.append(fetch_one(site, transport, retry_pause_s=retry_pause_s, clock=clock))
                 if pause_s:
                     time.sleep(pause_s)
             out = pd.DataFrame(rows, columns=columns)
@@ -149,5 +166,4 @@ def fetch_current_weather(
             yield out
 
     ship_barograph(sites.sparkSession)
-    fetched = sites.repartition(parallel_requests).mapInPandas(run, PAYLOADS)
-    return fetched.withColumn("landed_at", F.current_timestamp())
+    return number_requests(sites).repartition(parallel_requests).mapInPandas(run, PAYLOADS)

@@ -112,8 +112,11 @@ def test_poll_lands_once_and_stores_once(spark, scratch):
     assert sorted(landed.collect()) == sorted(landed.collect())
     now = dt.datetime(2026, 7, 1, tzinfo=dt.timezone.utc)
     first = I.poll_and_ingest(sites, FullAnswer(), store, now, pause_s=0, retry_pause_s=0)
-    assert [r["location_name"] for r in first.report.collect()] == ["fine"]
-    assert I.poll_and_ingest(sites, FullAnswer(), store, now, pause_s=0, retry_pause_s=0).report.count() == 0
+    assert {r["name"]: (r["status"], r["outcome"], r["new_location"]) for r in first.collect()} == {
+        "fine": ("ok", "inserted", True),
+        "down": ("connection_error", "fetch_failed", False),
+    }
+    assert I.poll_and_ingest(sites, FullAnswer(), store, now, pause_s=0, retry_pause_s=0).where("outcome = 'inserted'").count() == 0
 
 
 class FullAnswer(StatusByName):
