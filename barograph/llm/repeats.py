@@ -6,10 +6,15 @@ so suffixes that share that many bytes meet in one part, however far apart
 they stand, and every part can be sorted alone.  Neighbouring strings
 with the same anchor travel together as one block.  Equal blocks are counted
 first, and only one of each goes into a suffix array.
+
+Runs of words are found the same way, in texts written as one number per word.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -24,6 +29,7 @@ LENGTH = 400
 ANCHOR = 48
 PART_BYTES = 1_000_000
 PART_BLOCKS = 4_000
+WORD_BYTES = 4
 _SEGMENT = 1 << 23
 
 _BYTES = _mix(np.arange(1, 257, dtype=np.uint64))
@@ -60,7 +66,18 @@ def _signed(x: int) -> int:
     return x - 2**64 if x >= 2**63 else x
 
 
-def list_blocks(docs: DataFrame) -> DataFrame:
+def text_bytes(text: str | None) -> bytes:
+    """The text in UTF-8; nothing for null."""
+    return (text or "").encode()
+
+
+def word_codes(text: str | None) -> bytes:
+    """``WORD_BYTES`` hashed bytes for each word between white space."""
+    words = text_bytes(text).split()
+    return np.fromiter(map(xxhash.xxh32_intdigest, words), "<u4", len(words)).tobytes()
+
+
+def list_blocks(docs: DataFrame, length: int = LENGTH, encode: Callable[[str | None], bytes] = text_bytes) -> DataFrame:
     """The distinct blocks of each text: hashes of their anchor and content, number of ``starts``, and ``places``.
 
     A text that repeats one line many times has one row for it.
@@ -70,10 +87,10 @@ def list_blocks(docs: DataFrame) -> DataFrame:
         def split(rows: dict) -> dict:
             out = {name: [] for name in _BLOCK.names}
             for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                raw = (text or "").encode()
+                raw = encode(text)
                 places: dict[tuple[int, int, int], list[int]] = {}
-                for first, last, anchor in anchored_blocks(raw):
-                    hashes = (xxhash.xxh3_64_intdigest(x) for x in (raw[anchor : anchor + ANCHOR], raw[first : last + LENGTH]))
+                for first, last, anchor in anchored_blocks(raw, length):
+                    hashes = (xxhash.xxh3_64_intdigest(x) for x in (raw[anchor : anchor + ANCHOR], raw[first : last + length]))
                     places.setdefault((*map(_signed, hashes), last - first + 1), []).append(first)
                 for block, found in places.items():
                     for name, value in zip(out, (doc_id, *block, found)):
@@ -160,7 +177,7 @@ def maximal_repeats(strings: list[bytes], least: int = LENGTH) -> tuple[list[tup
 _COVER = pa.schema([("anchor", pa.int64()), ("block", pa.int64()), ("runs", pa.list_(pa.list_(pa.int64())))])
 
 
-def _shared_parts(texts: DataFrame) -> DataFrame:
+def _shared_parts(texts: DataFrame, least: int) -> DataFrame:
     """Runs [start, end) of each block (anchor, block, raw) that other blocks of its anchor share."""
 
     def compare(batches):
@@ -168,7 +185,7 @@ def _shared_parts(texts: DataFrame) -> DataFrame:
         size = 0
 
         def shared() -> pa.RecordBatch:
-            places, groups = maximal_repeats([raw for _, _, raw in group])
+            places, groups = maximal_repeats([raw for _, _, raw in group], least)
             longest = np.zeros(len(places), np.int64)
             for length, first, end in sorted(groups):
                 longest[first:end] = length
@@ -196,7 +213,7 @@ def _shared_parts(texts: DataFrame) -> DataFrame:
     return ordered.mapInArrow(compare, "anchor long, block long, runs array<array<long>>")
 
 
-def _shared_strings(texts: DataFrame) -> DataFrame:
+def _shared_strings(texts: DataFrame, length: int) -> DataFrame:
     """The same for anchors with very many blocks: their strings are counted one by one, by their content.
 
     The strings of a common passage are summed where they are read, and all
@@ -208,8 +225,8 @@ def _shared_strings(texts: DataFrame) -> DataFrame:
         def split(rows: dict) -> dict:
             out = {name: [] for name in schema.names}
             for anchor, block, raw in zip(rows["anchor"], rows["block"], rows["raw"]):
-                for at in range(len(raw) - LENGTH + 1):
-                    for name, value in zip(out, (anchor, block, at, xxhash.xxh3_128_digest(raw[at : at + LENGTH]))):
+                for at in range(len(raw) - length + 1):
+                    for name, value in zip(out, (anchor, block, at, xxhash.xxh3_128_digest(raw[at : at + length]))):
                         out[name].append(value)
             return out
 
@@ -217,11 +234,11 @@ def _shared_strings(texts: DataFrame) -> DataFrame:
 
     strings = map_batches(texts.select("anchor", "block", "raw"), make, schema)
     repeated = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
-    runs = F.collect_list(F.array(F.col("at"), F.col("at") + LENGTH)).alias("runs")
+    runs = F.collect_list(F.array(F.col("at"), F.col("at") + length)).alias("runs")
     return strings.join(repeated, "string", "left_semi").groupBy("anchor", "block").agg(runs)
 
 
-def _block_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+def _block_texts(docs: DataFrame, wanted: DataFrame, length: int, encode: Callable[[str | None], bytes]) -> DataFrame:
     """The content ``raw`` of blocks (doc_id, at, starts, anchor, block, crowded)."""
     columns = ["at", "starts", "anchor", "block", "crowded"]
     lists = wanted.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("blocks"))
@@ -231,11 +248,11 @@ def _block_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
         def cut(rows: dict) -> dict:
             out = {name: [] for name in schema.names}
             for text, blocks in zip(rows["text"], rows["blocks"]):
-                raw = text.encode()
+                raw = encode(text)
                 for b in blocks:
                     for name in ("anchor", "block", "crowded"):
                         out[name].append(b[name])
-                    out["raw"].append(raw[b["at"] : b["at"] + b["starts"] + LENGTH - 1])
+                    out["raw"].append(raw[b["at"] : b["at"] + b["starts"] + length - 1])
             return out
 
         return cut
@@ -243,12 +260,12 @@ def _block_texts(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return map_batches(docs.select("doc_id", "text").join(lists, "doc_id").drop("doc_id"), make, schema)
 
 
-def repeated_runs(docs: DataFrame) -> DataFrame:
-    """Bytes of each text (doc_id, text) inside strings of ``LENGTH`` bytes that start anywhere else too.
+def repeated_runs(docs: DataFrame, length: int = LENGTH, encode: Callable[[str | None], bytes] = text_bytes) -> DataFrame:
+    """Bytes of each text (doc_id, text), as ``encode`` writes it, inside strings of ``length`` bytes that start anywhere else too.
 
     Returns doc_id and ``runs``, not joined and in no order, for documents that have any.
     """
-    blocks = stage(list_blocks(docs), "blocks")
+    blocks = stage(list_blocks(docs, length, encode), "blocks")
     distinct = blocks.groupBy("anchor", "block").agg(
         F.sum(F.size("places")).alias("n"), F.min(F.struct("doc_id", F.col("places")[0].alias("at"), "starts")).alias("first")
     )
@@ -256,9 +273,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     known = stage(distinct.join(anchors, "anchor").select("anchor", "block", "n", "contents", "first.*"), "repeated-blocks")
 
     wanted = known.filter("contents > 1").withColumn("crowded", F.col("contents") > PART_BLOCKS)
-    texts = stage(_block_texts(docs, wanted), "block-texts")
-    parts = _shared_parts(texts.filter("not crowded")).unionByName(_shared_strings(texts.filter("crowded")))
-    whole = known.filter("n > 1").select("anchor", "block", F.array(F.array(F.lit(0), F.col("starts") + LENGTH - 1)).alias("runs"))
+    texts = stage(_block_texts(docs, wanted, length, encode), "block-texts")
+    parts = _shared_parts(texts.filter("not crowded"), length).unionByName(_shared_strings(texts.filter("crowded"), length))
+    whole = known.filter("n > 1").select("anchor", "block", F.array(F.array(F.lit(0), F.col("starts") + length - 1)).alias("runs"))
     single = known.filter("n = 1").select("anchor", "block")
     covered = whole.unionByName(parts.join(single, ["anchor", "block"], "left_semi"))
     moved = F.transform("places", lambda at: F.transform("runs", lambda run: F.transform(run, lambda x: x + at)))
@@ -271,9 +288,20 @@ _KEPT = pa.schema(
 )
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def word_places(raw: bytes, runs: list[list[int]]) -> list[list[int]]:
+    """Runs [start, end) of a text's ``word_codes`` as runs of its bytes, whole words only."""
+    if not runs:
+        return []
+    words = [m.span() for m in re.finditer(rb"\S+", raw)]
+    return [[words[-(-start // WORD_BYTES)][0], words[end // WORD_BYTES - 1][1]] for start, end in joined_runs(runs)]
+
+
+def remove_repeats(docs: DataFrame, length: int = LENGTH, least_words: int | None = None) -> DataFrame:
     """Each document (doc_id unique, text) without the bytes it shares with other places in the corpus.
 
+    These are strings of ``length`` bytes or more and, if ``least_words`` is given (12 at least),
+    also runs of that many words, however short the words are.
+
     Returns doc_id, n_bytes of the whole text, the ``removed`` runs [start, end)
     and the ``kept`` bytes end to end, as they are and as text without characters
     cut in two.  Strings are judged on the input, overlaps count, and a null text
@@ -283,8 +311,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     def make():
         def cut(rows: dict) -> dict:
             out = {name: [] for name in _KEPT.names}
-            for doc_id, text, runs in zip(rows["doc_id"], rows["text"], rows["runs"]):
-                raw, removed = (text or "").encode(), joined_runs(runs or [])
+            for doc_id, text, runs, word_runs in zip(*(rows[c] for c in ("doc_id", "text", "runs", "word_runs"))):
+                raw = text_bytes(text)
+                removed = joined_runs((runs or []) + word_places(raw, word_runs))
                 edges = [0, *(x for run in removed for x in run), len(raw)]
                 parts = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
                 text = "".join(x.decode(errors="ignore") for x in parts)
@@ -294,7 +323,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
         return cut
 
-    return map_batches(docs.select("doc_id", "text").join(repeated_runs(docs), "doc_id", "left"), make, _KEPT)
+    found = docs.select("doc_id", "text").join(repeated_runs(docs, length), "doc_id", "left")
+    if least_words is None:
+        found = found.withColumn("word_runs", F.lit(None).cast("array<array<long>>"))
+    else:
+        by_word = repeated_runs(docs, least_words * WORD_BYTES, word_codes).withColumnRenamed("runs", "word_runs")
+        found = found.join(by_word, "doc_id", "left")
+    return map_batches(found, make, _KEPT)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,6 +19,8 @@ from barograph.llm.quality import score_quality
 from barograph.llm.repeats import remove_repeats
 from barograph.sources.tables import table_path
 
+PASSAGE_WORDS = 51
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that the quality classifier accepts."""
@@ -32,8 +34,8 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without long strings that stand elsewhere too; a character cut in two goes whole."""
-    cut = remove_repeats(docs).filter("size(removed) > 0").select("doc_id", F.col("kept_text").alias("cut_text"))
+    """Documents without passages of over 50 words, or long strings, that stand elsewhere too; a character cut in two goes whole."""
+    cut = remove_repeats(docs, least_words=PASSAGE_WORDS).filter("size(removed) > 0").select("doc_id", F.col("kept_text").alias("cut_text"))
     columns = {"text": F.coalesce("cut_text", "text")}
     if "n_chars" in docs.columns:
         columns["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text").cast("long"))

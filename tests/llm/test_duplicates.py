@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+import corpus_pipeline
 from barograph.llm import components, near_duplicates, repeats
 from tests.llm.rows import ODD_TEXTS, by_id, documents
 
@@ -130,6 +131,15 @@ def test_removed_bytes_equal_comparing_all_strings(spark, texts, part_blocks, mo
         assert sum(b - a for a, b in r["removed"]) == gone.sum()
 
 
+def test_pipeline_cuts_every_shared_passage_of_51_words(spark):
+    """The words are short, so the passage is far below 400 bytes; 50 shared words stay, a long string without spaces goes."""
+    passage, shorter, string = (" ".join(f"p{k}" for k in range(51)), " ".join(f"s{k}" for k in range(50)), "".join(f"x{k}" for k in range(150)))
+    texts = [f"start{k} {part} {k}end" for k, part in enumerate([passage, shorter, string] * 2)]
+    found = by_id(corpus_pipeline.cut_repeated_passages(spark, documents(spark, texts), ""))
+    left = [found[k]["text"].replace(" ", "") for k in range(1, 7)]
+    assert left == [(text if k % 3 == 1 else f"start{k}{k}end").replace(" ", "") for k, text in enumerate(texts)]
+
+
 def test_no_documents(spark):
     none = documents(spark, ["x"]).filter("false")
     assert near_duplicates.near_duplicates(none).count() == 0
