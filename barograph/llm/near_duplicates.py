@@ -153,7 +153,7 @@ def link_sets(sets: list[np.ndarray], side: np.ndarray | None = None, least: int
     return links
 
 
-def _links(docs: DataFrame, families: DataFrame, sizes: DataFrame, block_shingles: int) -> DataFrame:
+def _links(docs: DataFrame, families: DataFrame, sizes: DataFrame, block_shingles: int, least: int) -> DataFrame:
     """Verified links (a, b) that connect each family's near duplicates.
 
     A family is cut into blocks of bounded size, and every pair of its blocks is
@@ -177,7 +177,7 @@ def _links(docs: DataFrame, families: DataFrame, sizes: DataFrame, block_shingle
         def found() -> pa.RecordBatch:
             ids, blocks, runs = zip(*group)
             side = np.array(blocks) if key[1] != key[2] else None
-            links = link_sets([np.frombuffer(r, np.uint64) for r in runs], side)
+            links = link_sets([np.frombuffer(r, np.uint64) for r in runs], side, least)
             return pa.RecordBatch.from_pydict({"a": [ids[i] for i, _ in links], "b": [ids[j] for _, j in links]}, schema=schema)
 
         for batch in batches:
@@ -194,8 +194,8 @@ def _links(docs: DataFrame, families: DataFrame, sizes: DataFrame, block_shingle
     return paired.repartition("family", "one", "two").sortWithinPartitions("family", "one", "two", "doc_id").mapInArrow(link, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> DataFrame:
-    """Group near duplicates among ``docs`` (doc_id, text; doc_id unique).
+def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, least: int = LEAST_SIMILARITY) -> DataFrame:
+    """Group near duplicates among ``docs`` (doc_id, text; doc_id unique), alike by ``least`` percent or more.
 
     Returns doc_id, n_shingles, component_id, the least doc_id that can be
     reached by links, and ``kept``, true for that one document.  Equal sets
@@ -207,7 +207,7 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES) -> Da
     sets = sketches.filter("n_shingles > 0").groupBy(*identity).agg(F.min("doc_id").alias("first_id"))
     firsts = sketches.join(sets.select(F.col("first_id").alias("doc_id")), "doc_id")
     families = stage(_families(firsts), "families")
-    links = _links(docs, families, sketches.select("doc_id", "n_shingles"), block_shingles)
+    links = _links(docs, families, sketches.select("doc_id", "n_shingles"), block_shingles, least)
     components = connected_components(links).select(F.col("id").alias("first_id"), "component")
     component = F.coalesce("component", "first_id", "doc_id")
     return (

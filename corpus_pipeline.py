@@ -19,6 +19,7 @@ from barograph.llm.quality import score_quality
 from barograph.llm.repeats import remove_repeats
 from barograph.sources.tables import table_path
 
+ALIKE_PERCENT = 80
 PASSAGE_WORDS = 51
 
 
@@ -29,8 +30,9 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near duplicates, alike by four fifths or more."""
+    first = near_duplicates(docs, least=ALIKE_PERCENT).filter("kept").select("doc_id")
+    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -78,6 +78,15 @@ def test_near_duplicates_equal_comparing_all_pairs(spark, texts, block_shingles)
     }
 
 
+def test_pipeline_keeps_one_of_documents_that_are_four_fifths_alike(spark):
+    """Of 104 words, the last 10 or 13 differ: 90 of 110 runs are shared (82 %), or 87 of 113 (77 %)."""
+    words = [f"w{k}" for k in range(104)]
+    texts = [" ".join(words), " ".join(words[:94] + [f"a{k}" for k in range(10)]), " ".join(words[:91] + [f"b{k}" for k in range(13)])]
+    pairs = [documents(spark, [texts[0], other]) for other in texts[1:]]
+    assert [sorted(by_id(corpus_pipeline.keep_one_of_near_duplicates(spark, docs, ""))) for docs in pairs] == [[1], [1, 2]]
+    assert all(r["kept"] for r in near_duplicates.near_duplicates(pairs[0]).collect())
+
+
 def test_signatures_estimate_similarity():
     rng = np.random.default_rng(3)
     a = near_duplicates._mix(rng.integers(0, 2**62, 300).astype(np.uint64))
