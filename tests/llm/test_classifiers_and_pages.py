@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 
 import corpus_pipeline
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from barograph.llm import quality, toxicity, web_pages
@@ -90,6 +91,24 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_blocks_that_begin_alike_are_compared_as_they_come():
+    """10,000 pages with one notice, each with an end of its own, never gather in memory."""
+    taken = []
+
+    def batches():
+        for page in range(10_000):
+            taken.append(page)
+            suffix = [*"abcdefghi", f"{page:05}"]
+            yield pa.RecordBatch.from_pylist([{"host": "h", "block_key": str(page), "least_page": page, "greatest_page": page, "at": 0, "suffix": suffix}])
+
+    runs = 0
+    for out in web_pages.follow_neighbours(batches()):
+        runs += out.num_rows
+        assert runs >= len(taken) - 1
+        assert set(out["length"].to_pylist()) <= {9}
+    assert runs == 10_000
+
+
 def test_pipeline_keeps_clean_documents_and_columns(spark, sf0001):
     docs = spark.read.parquet(f"{sf0001}/documents.parquet").withColumn("extra", F.lit(1))
     for _, apply in corpus_pipeline.STAGES[:-1]:
