@@ -146,10 +146,14 @@ def _listed(secrets: Column) -> Column:
     return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
 
+def _of_kinds(*kinds: str) -> Column:
+    """The secrets of the given kinds."""
+    return F.filter("secrets", lambda s: s["kind"].isin(*kinds))
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of all documents: counts and a digest of the kinds known by pattern alone, and the list of all."""
     found = find_secrets(read_text_table(spark, data_dir, "documents", "doc_id", "text"))
     base = ("assign", "access", "hex")
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in base]
-    plain = F.filter("secrets", lambda s: s["kind"].isin(*base))
-    return found.select("doc_id", *counts, F.sha2(_listed(plain), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
+    counts = [F.size(_of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in base]
+    return found.select("doc_id", *counts, F.sha2(_listed(_of_kinds(*base)), 256).alias("base_sha256"), _listed(F.col("secrets")).alias("spans"))
