@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,7 @@ from barograph.operators import embeddings as E
 from barograph.operators import ivf as IVF
 from barograph.operators import similarity as S
 from barograph.plans.reports import DEFAULT_LOCATION, DEFAULT_SERIES_LOCATION
-from barograph.session import join_path, new_run_dir
+from barograph.session import checkpoint_root, join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
@@ -31,20 +32,27 @@ READING_EMBEDDINGS = StructType(
 )
 
 
+# Vectors that no longer describe their reading, by the time they were written.
+WITHDRAWN_VECTORS = StructType([StructField("reading_id", LongType()), StructField("embedded_at", TimestampType())])
+VECTOR_TABLES = {"reading_embeddings": READING_EMBEDDINGS, "withdrawn_vectors": WITHDRAWN_VECTORS}
+
+
 def vector_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
     """Stored vectors of ``data_dir`` plus a table of vectors appended under ``root``."""
     return TableStore(
         spark,
         root,
         base={"reading_vectors": table_path(data_dir, "reading_vectors")},
-        schemas={"reading_embeddings": READING_EMBEDDINGS},
+        schemas=VECTOR_TABLES,
     )
 
 
 def stored_vectors(store: TableStore) -> DataFrame:
-    """Every stored vector as (reading_id, embedding): the original table and the appended one."""
-    appended = store.read("reading_embeddings").select(F.col("id").alias("reading_id"), "embedding")
-    return store.read("reading_vectors").select("reading_id", "embedding").unionByName(appended)
+    """Every stored vector as (reading_id, embedding, embedded_at): the original table and the appended one, without withdrawn ones."""
+    columns = ["reading_id", "embedding", "embedded_at"]
+    appended = store.read("reading_embeddings").withColumnRenamed("id", "reading_id").select(columns)
+    written = store.read("reading_vectors").select(columns).unionByName(appended)
+    return written.join(store.read("withdrawn_vectors"), ["reading_id", "embedded_at"], "left_anti").select(columns)
 
 
 def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, encoder=None) -> DataFrame:
@@ -115,7 +123,7 @@ def anchor_distances_report(
 def nearest_exact_report(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """Exact k nearest readings of every location's anchor."""
     usable = _usable(spark, data_dir)
-    return S.nearest_exact(usable, S.latest_embedded(usable), k=k)
+    return S.nearest_exact(usable, S.latest_embedded(usable), k=k).drop("anchor_id")
 
 
 def similar_readings_report(
@@ -155,38 +163,52 @@ def reembed_and_search(spark: SparkSession, data_dir: str, k: int = 5, encoder=N
     latest = F.max_by(F.struct("id", "weather_description", "embedding"), F.struct("reading_time", -F.col("id")))
     anchors = usable.groupBy("location_name").agg(latest.alias("a")).select("location_name", "a.*")
     near = S.nearest_exact(usable, anchors, k=k, vector="weather_description")
-    names = anchors.select(
-        F.col("location_name").alias("anchor_location"), F.col("id").alias("anchor_id"), F.col("weather_description").alias("anchor_description")
-    )
+    names = anchors.select(F.col("location_name").alias("anchor_location"), F.col("weather_description").alias("anchor_description"))
     sentences = S.lowest_ids_per_vector(vectors.drop("embedding"), k + 1, "weather_description").drop("vec_key")
     return near.join(names, "anchor_location").join(sentences, "id").select(
         "anchor_location", "rank", "anchor_id", "anchor_description", "id", "location_name", "weather_description", "distance"
     )
 
 
+def train_lists(spark: SparkSession, data_dir: str, root: str, cut: dt.datetime) -> IVF.SavedLists:
+    """The lists under ``root``, trained on the folder's vectors written up to ``cut`` unless they are saved already."""
+    t = WeatherTables(spark, data_dir)
+    lists = IVF.SavedLists(spark, root)
+    early = t.reading_vectors.where(F.col("embedded_at") <= F.lit(cut))
+    if not lists.trained():
+        lists.train(S.usable_vectors(early, t.readings, t.locations))
+    return lists
+
+
 def extend_vector_lists(
     spark: SparkSession, data_dir: str, cut: dt.datetime = DEFAULT_TRAINING_CUT, lists_dir: str | None = None
 ) -> DataFrame:
-    """Train and save lists on the vectors written up to ``cut``, add the later ones, and describe each list."""
-    t = WeatherTables(spark, data_dir)
-    lists = IVF.SavedLists(spark, lists_dir or new_run_dir(spark, "lists"))
-    early = t.reading_vectors.where(F.col("embedded_at") <= F.lit(cut))
-    lists.train(S.usable_vectors(early, t.readings, t.locations))
+    """Lists trained and saved on the vectors written up to ``cut``, with the later ones added; describes each list.
+
+    With a ``lists_dir`` that holds lists, nothing is trained and only new vectors are added.
+    """
+    lists = train_lists(spark, data_dir, lists_dir or new_run_dir(spark, "lists"), cut)
     lists.add(_usable(spark, data_dir))
     return lists.sizes()
 
 
+def saved_lists_dir(spark: SparkSession, data_dir: str) -> str:
+    """The lasting folder for the search lists of ``data_dir``."""
+    return join_path(checkpoint_root(spark), "vector-lists", hashlib.sha256(data_dir.encode()).hexdigest()[:16])
+
+
 def nearest_ivf_report(
     spark: SparkSession, data_dir: str, k: int = 5, nprobe: int = IVF.DEFAULT_PROBES, lists_dir: str | None = None
 ) -> DataFrame:
-    """Approximate k nearest readings of every location's anchor through inverted lists.
+    """Approximate k nearest readings of every location's anchor through saved inverted lists.
 
-    With the ``lists_dir`` of saved lists nothing is trained, and only their vectors are searched.
+    The lists lie in ``lists_dir``, or in a lasting folder of their own.  They are trained
+    only if none are saved there; else new vectors are added and missing ones withdrawn.
     """
     usable = _usable(spark, data_dir)
-    if lists_dir:
-        return IVF.SavedLists(spark, lists_dir).nearest(S.latest_embedded(usable), k, nprobe)
-    return IVF.nearest_ivf(usable, S.latest_embedded(usable), k=k, nprobe=nprobe)
+    lists = IVF.SavedLists(spark, lists_dir or saved_lists_dir(spark, data_dir))
+    lists.follow(usable)
+    return lists.nearest(S.latest_embedded(usable), k, nprobe).drop("anchor_id")
 
 
 def build_vector_lists_report(spark: SparkSession, data_dir: str) -> DataFrame:

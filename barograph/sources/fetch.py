@@ -11,7 +11,7 @@ the landed rows, so a recomputed parse never calls the service again.
 
 The transport is a parameter: a callable that takes one site (a dict with
 ``name``, ``country``, ``lat``, ``lon`` and any extra columns) and returns
-``(http_status, body_text)``, raising :class:`TimeoutError` or
+``(http_status, body_text)``, the status None if unknown, raising :class:`TimeoutError` or
 :class:`ConnectionError`.  It must be picklable, since it runs on executors.
 """
 
@@ -37,7 +37,7 @@ from barograph.session import join_path, ship_barograph
 # Current-conditions variables requested from the service, in UTC.
 CURRENT_VARIABLES = "temperature_2m,relative_humidity_2m,wind_speed_10m"
 
-Transport = Callable[[dict], tuple[int, str]]
+Transport = Callable[[dict], tuple[int | None, str]]
 
 
 class HttpTransport:
@@ -96,7 +96,7 @@ def fetch_one(
             return _landing(site, "timeout", attempts, None, None, now())
         except (ConnectionError, http.client.HTTPException):
             return _landing(site, "connection_error", attempts, None, None, now())
-        if code >= 400:
+        if code is not None and code >= 400:
             return _landing(site, "http_error", attempts, code, body, now())
         try:
             json.loads(body)

@@ -7,6 +7,7 @@ import os
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from barograph.functions.vectors import HashingSentenceEncoder
 from barograph.operators import embeddings as E
@@ -29,14 +30,24 @@ def test_search_matches_sql(spark, folder, duck_sf001, duck_odd):
     assert_matches_sql(SE.distinct_descriptions_report(spark, data_dir), con, E.DISTINCT_DESCRIPTIONS_SQL)
 
 
-def test_search_in_several_anchor_passes_equals_one(spark, sf001):
+def test_search_in_small_blocks_equals_one_block(spark, sf001):
     usable = SE._usable(spark, sf001)
     anchors = S.latest_embedded(usable)
     one = spark_rows(S.nearest_exact(usable, anchors))
-    several = spark_rows(S.nearest_exact(usable, anchors, max_broadcast=7))
+    several = spark_rows(S.nearest_exact(usable, anchors, anchor_block=7, vector_block=5))
     assert_same_rows(several, one, RANK_COLUMNS)
 
 
+def test_each_task_keeps_few_vectors_per_anchor(spark):
+    rng = np.random.default_rng(5)
+    rows = [(0, n, v.tolist()) for n, v in enumerate(rng.normal(size=(300, 8)))]
+    vectors = spark.createDataFrame(rows, "list_id int, vec_key long, embedding array<float>")
+    anchors = vectors.where("vec_key < 40").withColumnRenamed("vec_key", "anchor_key")
+    near = S.near_vectors(vectors, anchors, k=3, anchor_block=10, vector_block=100)
+    assert near.groupBy("anchor_key").count().where("count between 4 and 4 * 3").count() == 40
+    assert near.groupBy(F.spark_partition_id(), "anchor_key").count().where("count > 4 * 3").isEmpty()
+
+
 def test_inverted_lists(spark, sf001):
     usable = SE._usable(spark, sf001)
     anchors = S.latest_embedded(usable)
