@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from barograph.schemas import COORD
 
-# New ids are spread over this many hash buckets; each bucket numbers its rows.
-ID_BUCKETS = 1024
+# New rows are numbered range by range of their keys' hashes: the leading bits of a hash name its range.
+RANGE_BITS = 16
 
 
 def first_arrivals(accepted: DataFrame) -> DataFrame:
@@ -57,29 +57,22 @@ def max_id(table: DataFrame, column: str = "id") -> Column:
     return F.coalesce(table.agg(F.max(column)).scalar(), F.lit(0)).cast("bigint")
 
 
-def assign_ids(
-    rows: DataFrame,
-    key: list[str],
-    above: Column,
-    out: str = "id",
-    buckets: int = ID_BUCKETS,
-) -> DataFrame:
-    """Give each row a unique id greater than ``above``; gaps are allowed.
-
-    Rows hash into ``buckets`` by ``key`` and are numbered within their
-    bucket in key order; bucket b's n-th row gets
-    ``above + 1 + b + buckets * (n - 1)``.  Ids depend only on the keys, so
-    a recomputed partition reproduces them, and no single task numbers the
-    whole set.  ``key`` must be unique over ``rows``.
+def assign_ids(rows: DataFrame, key: list[str], above: Column, out: str = "id", range_bits: int = RANGE_BITS) -> DataFrame:
+    """Number the rows from ``above + 1`` on, without gaps, in the order of their keys' hashes.
+
+    The hashes are cut into 65,536 ranges.  A row's number is its place within its
+    range plus the number of rows in the ranges before, a prefix sum over one row
+    per range.  Ids depend only on the keys, so a retried task writes the same ones,
+    and a large load is spread over as many tasks as there are ranges.  ``key`` must be
+    unique over ``rows``.
     """
-    bucket = F.pmod(F.xxhash64(*key), F.lit(buckets))
-    w = Window.partitionBy("_bucket").orderBy(*key)
-    return (
-        rows.withColumn("_bucket", bucket)
-        .withColumn("_n", F.row_number().over(w))
-        .withColumn(out, above + 1 + F.col("_bucket") + F.lit(buckets) * (F.col("_n") - 1))
-        .drop("_bucket", "_n")
-    )
+    placed = rows.withColumn("_range", F.shiftrightunsigned(F.xxhash64(*key), 64 - range_bits))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("_range").agg(F.count("*").alias("_n"))
+    starts = counts.select("_range", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    place = F.row_number().over(Window.partitionBy("_range").orderBy(*key))
+    numbered = placed.withColumn("_place", place).join(F.broadcast(starts), "_range")
+    return numbered.withColumn(out, above + F.col("_start") + F.col("_place")).drop("_range", "_start", "_place")
 
 
 def new_names(names: DataFrame, locations: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ from barograph.operators import payloads as P
 from barograph.operators import quality as Q
 from barograph.operators.points import moved_points
 from barograph.operators.ingest import IngestPlan, classify_payloads
-from barograph.session import join_path, new_run_dir
+from barograph.session import is_written, join_path, new_run_dir
 from barograph.sources.fetch import Transport, land_current_weather, number_requests
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
@@ -70,12 +70,6 @@ def stage(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def is_written(spark: SparkSession, path: str) -> bool:
-    """Whether a write to ``path`` has finished."""
-    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
-    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
-
-
 def weather_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
     """A store whose base tables are those of ``data_dir``; new rows go under ``root``."""
     base = {name: table_path(data_dir, name) for name in ("locations", "weather_readings")}

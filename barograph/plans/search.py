@@ -13,8 +13,9 @@ from barograph.functions.bands import weather_sentence
 from barograph.operators import embeddings as E
 from barograph.operators import ivf as IVF
 from barograph.operators import similarity as S
+from barograph.operators.bitmaps import ID_BITMAPS, id_bitmaps
 from barograph.plans.reports import DEFAULT_LOCATION, DEFAULT_SERIES_LOCATION
-from barograph.session import checkpoint_root, join_path, new_run_dir
+from barograph.session import checkpoint_root, is_written, join_path, new_run_dir
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
@@ -55,6 +56,21 @@ def stored_vectors(store: TableStore) -> DataFrame:
     return written.join(store.read("withdrawn_vectors"), ["reading_id", "embedded_at"], "left_anti").select(columns)
 
 
+def pending_in_store(readings: DataFrame, store: TableStore) -> DataFrame:
+    """Complete readings without a live vector in the store.
+
+    The original vector table never changes, so its ids are saved as bitmaps once;
+    from then on no vector is read to find out what is pending.
+    """
+    path = join_path(store.root, "embedded_ids")
+    if not is_written(store.spark, path):
+        embedded = store.read("reading_vectors").where(F.col("embedding").isNotNull())
+        id_bitmaps(embedded.select(F.col("reading_id").alias("id"))).write.mode("append").parquet(path)
+    original = store.spark.read.schema(ID_BITMAPS).parquet(path).groupBy("bucket").agg(F.bitmap_or_agg("bits").alias("bits"))
+    appended = store.read("reading_embeddings").select(F.col("id").alias("reading_id"), "embedded_at")
+    return E.pending_by_ids(readings, original, appended, store.read("withdrawn_vectors"))
+
+
 def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, encoder=None) -> DataFrame:
     """Embed every pending reading and append it to the store; returns the appended rows.
 
@@ -64,7 +80,7 @@ def backfill_embeddings(readings: DataFrame, store: TableStore, work_dir: str, e
     per run; the append itself needs no staging.
     """
     stamp = dt.datetime.now(dt.timezone.utc)
-    pending = E.pending_embeddings(readings, stored_vectors(store))
+    pending = pending_in_store(readings, store)
     rows = E.embed_readings(pending, encoder).withColumn("embedded_at", F.lit(stamp).cast("timestamp"))
     if not pending.isEmpty():
         store.append("reading_embeddings", rows)

@@ -70,6 +70,20 @@ def join_path(base: str, *parts: str) -> str:
     return os.path.join(base, *parts)
 
 
+def is_written(spark: SparkSession, path: str) -> bool:
+    """Whether a write to ``path`` has finished."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(path, "_SUCCESS")
+    return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
+
+
+def partition_values(spark: SparkSession, path: str) -> list[str]:
+    """Values of the ``column=value`` folders in ``path``, in order; none if it doesn't exist."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    names = [f.getPath().getName() for f in files.listStatus(folder)] if files.exists(folder) else []
+    return sorted(name.partition("=")[2] for name in names if "=" in name)
+
+
 _SHIPPED: set = set()
 
 
