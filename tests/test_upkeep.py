@@ -65,13 +65,100 @@ def test_corrections_match_a_plain_loop_and_settle(spark, scratch, folder):
     assert UP.sync_corrections_job(spark, data_dir, scratch).count() == 0
 
 
-def test_corrections_reach_the_flat_table(spark, sf0001, scratch):
+def test_corrections_reach_every_reader(spark, sf0001, scratch):
     store = UP.full_store(spark, sf0001, os.path.join(scratch, "store"))
     payloads = WeatherTables(spark, sf0001).payloads
     UP.refresh_store(payloads, store, os.path.join(scratch, "cycle"))
-    assert UP.sync_corrections(payloads, store, os.path.join(scratch, "corrections")).count() > 0
-    flat = to_flat_copy(flat_readings(UP.corrected_readings(store), store.read("locations")))
-    assert_same_rows(spark_rows(UP.corrected_flat_table(store)), spark_rows(flat), flat.columns)
+    before = store.read("weather_readings")
+    held = {r["id"]: r for r in before.collect()}
+    report = UP.sync_corrections(payloads, store, os.path.join(scratch, "corrections")).collect()
+    new = {(r["location_name"], r["reading_time"]): [r[f"new_{c}"] for c in MEASUREMENTS] for r in report}
+    assert new
+    names = {r["id"]: r["name"] for r in store.read("locations").collect()}
+    after = store.read("weather_readings").collect()
+    assert len(after) == len(held)
+    for r in after:
+        key = (names.get(r["location_id"]), r["reading_time"])
+        assert [r[c] for c in MEASUREMENTS] == new.get(key, [held[r["id"]][c] for c in MEASUREMENTS])
+    assert {r["id"]: r for r in before.collect()} == held
+    flat = to_flat_copy(flat_readings(store.read("weather_readings"), store.read("locations")))
+    assert_same_rows(spark_rows(store.read("flat_readings")), spark_rows(flat), flat.columns)
+    cycle = UP.refresh_store(payloads, store, os.path.join(scratch, "next"))
+    assert_same_rows(spark_rows(cycle), spark_rows(flat), flat.columns)
+    assert cycle.where("added or has_vector <> (weather_description is not null)").where("weather_description is not null").count() == 0
+
+
+def test_unfinished_rewrites_and_later_appends(spark, scratch):
+    place = UP.full_store(spark, scratch, os.path.join(scratch, "store"))
+    make = lambda i, temperature: (i, 1, NOON + dt.timedelta(days=20 * i), None, i, None, None)
+    place.append("weather_readings", spark.createDataFrame([make(i, 0) for i in range(4)], READINGS), by_month=True)
+    raised = lambda rows: rows.withColumn("humidity_percent", F.col("humidity_percent") + 10)
+    place.rewrite_months("weather_readings", ["2026-01"], raised)
+    place.append("weather_readings", spark.createDataFrame([make(0, 0)], READINGS).withColumn("id", F.lit(9)), by_month=True)
+    values = lambda: sorted((r["id"], r["humidity_percent"]) for r in place.read("weather_readings").collect())
+    assert values() == [(0, 10), (1, 11), (2, 2), (3, 3), (9, 0)]
+    with pytest.raises(Exception, match="made-up stop"):
+        place.rewrite_months("weather_readings", ["2026-01"], lambda rows: rows.withColumn("id", F.raise_error(F.lit("made-up stop")).cast("long")))
+    assert values() == [(0, 10), (1, 11), (2, 2), (3, 3), (9, 0)]
+    place.rewrite_months("weather_readings", ["2026-01", "2026-02"], raised)
+    assert values() == [(0, 20), (1, 21), (2, 12), (3, 3), (9, 10)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_restated_days_match_the_stored_readings(spark, scratch, folder):
+    data_dir = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    store = UP.full_store(spark, data_dir, os.path.join(scratch, "store"))
+    payloads = WeatherTables(spark, data_dir).payloads
+    names = {r["id"]: r["name"] for r in store.read("locations").collect()}
+    rows = lambda: {r["id"]: r for r in store.read("weather_readings").collect()}
+    vectors = lambda: {r["reading_id"] for r in SE.stored_vectors(store).where("embedding is not null").collect()}
+    before, embedded = rows(), vectors()
+    report = UP.restate_reports(payloads, store, os.path.join(scratch, "1")).collect()
+    after, names = rows(), names | {r["id"]: r["name"] for r in store.read("locations").collect()}
+    corrected = {(r["location_name"], r["reading_time"]) for r in UP.sync_corrections_job(spark, data_dir).collect()}
+
+    def days(held):
+        out = {}
+        for r in held.values():
+            if r["location_id"] in names:
+                out.setdefault((names[r["location_id"]], r["reading_time"].date()), []).append(r)
+        return out
+
+    mean = lambda held: (lambda x: float(sum(x)) / len(x) if x else None)([r["temperature_c"] for r in held if r["temperature_c"] is not None])
+    old, expected = days(before), {}
+    complete = lambda r: all(r[c] is not None for c in MEASUREMENTS)
+    for day, held in days(after).items():
+        new = sum(r["id"] not in before for r in held)
+        changed = sum((day[0], r["reading_time"]) in corrected for r in held)
+        if day in old and new + changed:
+            expected[day] = (pytest.approx(mean(old[day])) if mean(old[day]) is not None else None, pytest.approx(mean(held)) if mean(held) is not None else None, new, changed)
+    assert {(r["location_name"], r["date"]): tuple(r)[2:6] for r in report} == expected and expected
+    assert all(r["stale_vectors"] <= r["corrected"] for r in report)
+    gone = embedded - vectors()
+    assert gone == {i for i in embedded if i in before and before[i] != after[i] and not complete(after[i]) and complete(before[i])}
+    assert UP.restate_reports(payloads, store, os.path.join(scratch, "2")).count() == 0
+
+
+def test_saved_lists_follow_corrections(spark, sf001, scratch):
+    places = {"lists_dir": os.path.join(scratch, "lists"), "store_dir": os.path.join(scratch, "store")}
+    first = spark_rows(UP.search_saved_lists(spark, sf001, nprobe=1000, **places))
+    store = UP.full_store(spark, sf001, places["store_dir"])
+    usable = S.usable_vectors(SE.stored_vectors(store), store.read("weather_readings"), store.read("locations")).where(IVF.HAS_DIRECTION)
+    columns = ["anchor_id", *RANK_COLUMNS]
+    assert_same_rows(first, spark_rows(S.nearest_exact(usable, S.latest_embedded(usable))), columns)
+    assert store.read("withdrawn_vectors").count() > 0
+    lists = IVF.SavedLists(spark, places["lists_dir"])
+    filed, centres = spark.read.parquet(lists.vectors_path).count(), lists.centres()
+    assert_same_rows(spark_rows(UP.search_saved_lists(spark, sf001, nprobe=1000, **places)), first, columns)
+    assert spark.read.parquet(lists.vectors_path).count() == filed and (lists.centres() == centres).all()
+
+
+def test_pending_check_reads_no_vector(spark, sf0001, scratch):
+    store = SE.vector_store(spark, sf0001, scratch)
+    t = WeatherTables(spark, sf0001)
+    SE.backfill_embeddings(t.readings, store, scratch)
+    plan = SE.pending_in_store(t.readings, store)._jdf.queryExecution().executedPlan().toString()
+    assert "embedded_ids" in plan and "embedding:array" not in plan
 
 
 def test_second_cycle_changes_nothing(spark, sf0001, scratch):
