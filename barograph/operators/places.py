@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import unicodedata
 
 import pandas as pd
@@ -11,20 +12,29 @@ from pyspark.sql import functions as F
 from barograph.session import ship_barograph
 
 
+# Unicode's white space; the separators U+001C to U+001F aren't part of it.
+WHITE_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
+
+
 def plain_name(name: str) -> str:
     """The name composed (NFC), in lower case, with single spaces and none at its ends."""
-    return " ".join(unicodedata.normalize("NFC", name).lower().split())
+    return WHITE_SPACE.sub(" ", unicodedata.normalize("NFC", name).lower()).strip(" ")
 
 
-def same_places(locations: DataFrame) -> DataFrame:
-    """(id, name, kept_id) of each location: the lowest id among those with the same plain name."""
-    ship_barograph(locations.sparkSession)
+def with_plain_name(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` with ``plain``, the same for all spellings of a name."""
+    ship_barograph(rows.sparkSession)
 
     @F.pandas_udf("string")
     def plain(names: pd.Series) -> pd.Series:
         return names.map(plain_name, na_action="ignore")
 
-    named = locations.select("id", "name", plain("name").alias("plain"))
+    return rows.withColumn("plain", plain(name))
+
+
+def same_places(locations: DataFrame) -> DataFrame:
+    """(id, name, kept_id) of each location: the lowest id among those with the same plain name."""
+    named = with_plain_name(locations.select("id", "name"), "name")
     kept = named.groupBy("plain").agg(F.min("id").alias("kept_id"))
     return named.join(kept, "plain", "left").select("id", "name", F.coalesce("kept_id", "id").alias("kept_id"))
 

@@ -10,6 +10,7 @@
 * :func:`outcome_counts_stream` keeps running counts of fetch outcomes.
 * :func:`flat_copy_stream` copies stored readings, joined to their
   locations as they are by then, to a folder of its own, each micro-batch once.
+* :func:`outage_stream` keeps each site's outages up to date.
 * :func:`embedding_stream` embeds complete readings as they arrive.
 
 Each function starts a query and returns it; ``trigger`` defaults to
@@ -29,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from barograph.operators.flatten import location_dimension
+from barograph.operators.outages import find_outages
 from barograph.operators.sync import to_flat_copy
 from barograph.plans.ingest import DEFAULT_NOW, REPORT_COLUMNS, ingest, weather_store
 from barograph.plans.search import backfill_embeddings, vector_store
@@ -179,6 +181,40 @@ def embedding_stream(
     return _start(writer, trigger)
 
 
+FETCHES = "payload_id long, site_name string, fetched_at timestamp, status string, batch_id long"
+OUTAGES = "first_payload_id long, site_name string, started_at timestamp, last_failed_at timestamp, failures long, timeouts long, recovered_at timestamp, batch_id long"
+
+
+def outage_stream(payloads: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Follow landed payloads and keep every site's outages up to date under ``out_dir``.
+
+    Each micro-batch stores its fetches, then works out anew the outages of the sites
+    in it: a late fetch may split, lengthen or join outages reported before.  A retried
+    micro-batch replaces its own partition of both tables.
+    """
+    spark, fetches_path = payloads.sparkSession, join_path(out_dir, "fetches")
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(batch, fetches_path, batch_id)
+        fetches = spark.read.schema(FETCHES).parquet(fetches_path)
+        sites = fetches.where(F.col("batch_id") == batch_id).select(F.struct("site_name").alias("site")).distinct()
+        touched = fetches.withColumn("site", F.struct("site_name")).join(sites, "site", "left_semi").drop("site", "batch_id")
+        _write_batch_partition(find_outages(touched.dropDuplicates(["payload_id"])), join_path(out_dir, "outages"), batch_id)
+
+    writer = payloads.select("payload_id", "site_name", "fetched_at", "status").writeStream.foreachBatch(run_batch)
+    return _start(writer.option("checkpointLocation", checkpoint), trigger)
+
+
+def read_outages(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every site's outages as the last micro-batch with fetches of that site left them."""
+    written = read_table_or_none(spark, join_path(out_dir, "outages"), OUTAGES)
+    if written is None:
+        return spark.createDataFrame([], OUTAGES).drop("batch_id")
+    written = written.withColumn("site", F.struct("site_name"))
+    last = written.groupBy("site").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(last, ["site", "batch_id"], "left_semi").drop("site", "batch_id")
+
+
 def _run_to_end(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
@@ -224,3 +260,13 @@ def stream_embeddings_job(spark: SparkSession, data_dir: str, max_files_per_trig
     readings = read_stream(spark, table_path(data_dir, "weather_readings"), READINGS, max_files_per_trigger)
     _run_to_end(embedding_stream(readings, store, join_path(run, "work"), join_path(run, "checkpoint")))
     return store.read_appended("reading_embeddings").select("id", "weather_description", "embedding")
+
+
+def stream_outages_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the folder's landed payloads as a stream; returns each site's outages."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream-outages")
+    payloads = read_stream(spark, table_path(data_dir, "payloads"), PAYLOADS, max_files_per_trigger)
+    out = join_path(run, "out")
+    _run_to_end(outage_stream(payloads, out, join_path(run, "checkpoint")))
+    return read_outages(spark, out)
