@@ -5,7 +5,8 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from barograph.session import new_run_dir, ship_barograph
@@ -19,6 +20,17 @@ def read_text_table(spark: SparkSession, data_dir: str, name: str, *columns: str
     return spark.read.parquet(table_path(data_dir, name)).select(*columns)
 
 
+def first_of_each_id(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per doc_id, the one with the least text; rows without an id all stay.
+
+    Only ids are shuffled, and the rows of repeated ones.
+    """
+    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
+    more = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("doc"), place.alias("place"))
+    return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(more.filter("place = 1").select("doc.*").select(docs.columns))
+
+
 def map_batches(
     df: DataFrame,
     make: Callable[[], Callable[[dict[str, list]], dict[str, list]]],

@@ -200,7 +200,7 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, least
     Returns doc_id, n_shingles, component_id, the least doc_id that can be
     reached by links, and ``kept``, true for that one document.  Equal sets
     are linked by their identity and only one of them is compared further.  A
-    document without words stands alone.
+    document without words stands alone, and one without an id is kept.
     """
     sketches = stage(sketch_documents(docs), "sketches")
     identity = ["set_a", "set_b", "n_shingles"]
@@ -213,7 +213,7 @@ def near_duplicates(docs: DataFrame, block_shingles: int = BLOCK_SHINGLES, least
     return (
         sketches.drop("bands")
         .join(sets.join(components, "first_id", "left"), identity, "left")
-        .select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+        .select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(component == F.col("doc_id"), F.lit(True)).alias("kept"))
     )
 
 

@@ -144,10 +144,13 @@ def sequences(packed: DataFrame) -> DataFrame:
     return packed.groupBy("sequence_id").agg(F.aggregate(parts, F.lit(b""), lambda a, x: F.concat(a, x)).alias("ids"))
 
 
-def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
-    """Pack ``docs`` (doc_id, text), each ended by id 0, and report each piece's place and the crc32 of its ids."""
+def pack_documents(docs: DataFrame, vocabulary: str | None = None, capacity: int = SEQUENCE_LENGTH, with_ids: bool = False) -> DataFrame:
+    """Pack ``docs`` (doc_id, text), each ended by id 0, and report each piece's place and the crc32 of its ids.
+
+    ``with_ids`` adds the token ids themselves, from which :func:`sequences` puts the sequences together.
+    """
     cut = document_pieces(docs, vocabulary_path(vocabulary), end_id=0, capacity=capacity)
-    pieces = stage(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")), "pieces")
+    pieces = stage(cut.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), *(["ids"] if with_ids else [])), "pieces")
     return pack_pieces(pieces, capacity)
 
 

@@ -3,7 +3,8 @@
 A logistic regression on text measures gives each document its own evidence.
 The documents of a host, and of each section of the host, are then summed to
 posterior means.  Small hosts are drawn towards the overall mean and small
-sections towards their host, by empirical Bayes.  A document's final odds
+sections towards their host, by empirical Bayes: the more alike the sites are,
+the more documents a site needs to stand apart.  A document's final odds
 are its own, moved by how its section, without it, differs from the whole.
 """
 
@@ -20,7 +21,8 @@ from barograph.llm.rules import base_measures
 from barograph.sources.tables import table_path
 
 LEAST_QUALITY = 0.5
-PRIOR_DOCUMENTS = 50.0
+# Documents that a prior counts for at most, where sites don't differ beyond chance.
+STRONGEST_PRIOR = 1e6
 
 _FEATURES = ["symbols", "repeats", "repeated_lines", "capitals", "exclamations", "distinct_words", "letters", "word_length", "few_words"]
 _MEASURED = pa.schema([("doc_id", pa.int64()), ("host", pa.string()), ("section", pa.string()), ("x", pa.list_(pa.float64()))])
@@ -59,8 +61,30 @@ def measure_documents(docs: DataFrame, host: Column, section: Column) -> DataFra
     return map_batches(docs.select("doc_id", "text", *places), make, _MEASURED)
 
 
-def _shrunk(mean: Column, n: Column, towards: Column) -> Column:
-    return (mean * n + towards * PRIOR_DOCUMENTS) / (n + PRIOR_DOCUMENTS)
+def prior_strength(groups: DataFrame, parent: str) -> float:
+    """How many documents the mean of a ``parent`` counts for in the means of its groups.
+
+    ``groups`` has the number ``n``, the sum ``total`` and the sum of squares ``squares`` of each
+    group's values.  The strength is the variance within groups over that between the
+    means of a parent's groups, both by the method of moments.
+    """
+    parents = groups.groupBy(parent).agg(
+        F.sum("n").alias("n"), F.count("*").alias("groups"), F.sum("squares").alias("squares"), F.sum("total").alias("total"),
+        F.sum(F.col("total") ** 2 / F.col("n")).alias("explained"), F.sum(F.col("n") ** 2).alias("n_squares"),
+    )
+    n, size, within, free, between, spread = parents.agg(
+        F.sum("n"), F.sum("groups"), F.sum(F.col("squares") - F.col("explained")), F.sum(F.col("groups") - 1),
+        F.sum(F.col("explained") - F.col("total") ** 2 / F.col("n")), F.sum(F.col("n") - F.col("n_squares") / F.col("n")),
+    ).first()
+    if not n or n <= size or not spread or spread <= 0:
+        return STRONGEST_PRIOR
+    noise = max(within, 0.0) / (n - size)
+    apart = (between - free * noise) / spread
+    return min(noise / apart, STRONGEST_PRIOR) if apart > 0 else STRONGEST_PRIOR
+
+
+def _shrunk(mean: Column, n: Column, towards: Column, strength: float) -> Column:
+    return (mean * n + towards * strength) / F.greatest(n + strength, F.lit(1e-9))
 
 
 def _logit(p: Column) -> Column:
@@ -90,14 +114,18 @@ def score_quality(docs: DataFrame, labels: DataFrame, host: Column | None = None
         own = own + F.col("x")[k] * float(b)
     judged = measured.select("doc_id", "host", "section", own.alias("own")).withColumn("p", 1 / (1 + F.exp(-F.col("own"))))
 
-    sections = judged.groupBy("host", "section").agg(F.sum("p").alias("section_sum"), F.count("*").alias("section_n"))
+    sites = stage(judged.groupBy("host", "section").agg(F.count("*").alias("n"), F.sum("p").alias("total"), F.sum(F.col("p") ** 2).alias("squares")), "quality-sites")
+    of_section = prior_strength(sites, "host")
+    by_host = sites.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("n", "total", "squares")])
+    of_host = prior_strength(by_host.withColumn("whole", F.lit(0)), "whole")
+    sections = sites.select("host", "section", F.col("total").alias("section_sum"), F.col("n").alias("section_n"))
     hosts = sections.groupBy("host").agg(F.sum("section_sum").alias("host_sum"), F.sum("section_n").alias("host_n"))
     overall = hosts.agg(F.sum("host_sum") / F.sum("host_n")).first()[0]
     overall = F.lit(float(overall if overall is not None else 0.5))
 
     others_host, others = F.col("host_n") - 1, F.col("section_n") - 1
-    host_mean = _shrunk((F.col("host_sum") - F.col("p")) / F.greatest(others_host, F.lit(1)), others_host, overall)
-    place = _shrunk((F.col("section_sum") - F.col("p")) / F.greatest(others, F.lit(1)), others, host_mean)
+    host_mean = _shrunk((F.col("host_sum") - F.col("p")) / F.greatest(others_host, F.lit(1)), others_host, overall, of_host)
+    place = _shrunk((F.col("section_sum") - F.col("p")) / F.greatest(others, F.lit(1)), others, host_mean, of_section)
     quality = 1 / (1 + F.exp(-(F.col("own") + _logit(place) - _logit(overall))))
     return (
         judged.join(sections.join(hosts, "host"), ["host", "section"])

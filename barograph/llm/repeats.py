@@ -333,7 +333,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, least_words: int | Non
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents without repeated strings of 400 bytes, as counts and a digest of what is kept."""
+    """All documents without repeated strings of 400 bytes: counts, a digest of the bytes kept, and the text they make."""
     cut = remove_repeats(read_text_table(spark, data_dir, "documents", "doc_id", "text"))
     lengths = F.aggregate("removed", F.lit(0).cast("long"), lambda n, run: n + run[1] - run[0])
     return cut.select(
@@ -342,4 +342,5 @@ def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
         lengths.alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        "kept_text",
     )

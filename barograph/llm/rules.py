@@ -9,14 +9,14 @@ the cost, never the verdict.
 from __future__ import annotations
 
 import time
+from collections import Counter
 from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from barograph.llm.frames import map_batches, read_text_table
+from barograph.llm.frames import BATCH_ROWS, map_batches, read_text_table
 
 SAMPLE_ROWS = 1000
 WINDOW_WORDS = 5
@@ -105,7 +105,10 @@ _TRIALS = pa.schema([("rule", pa.string()), ("rejected", pa.int64()), ("seconds"
 
 
 def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: int = SAMPLE_ROWS) -> list[Rule]:
-    """``rules`` by the texts they reject for each second they take, on a sample of at most ``sample_rows`` texts."""
+    """``rules`` by the texts they reject for each second they take, on a sample of about ``sample_rows`` texts.
+
+    The texts are judged where they lie.  Spark reads partitions only until enough trials have come in.
+    """
 
     def make():
         def time_rules(rows: dict) -> dict:
@@ -120,12 +123,12 @@ def order_rules(docs: DataFrame, rules: tuple[Rule, ...] = RULES, sample_rows: i
 
         return time_rules
 
-    trials = map_batches(docs.select("text").sample(0.2, seed=7).limit(sample_rows), make, _TRIALS)
-    rates = {
-        r["rule"]: r["rejected"] / max(r["seconds"], 1e-9)
-        for r in trials.groupBy("rule").agg(F.sum("rejected").alias("rejected"), F.sum("seconds").alias("seconds")).collect()
-    }
-    return sorted(rules, key=lambda rule: -rates.get(rule.__name__, 0))
+    trials = map_batches(docs.select("text").sample(0.2, seed=7), make, _TRIALS)
+    rejected, seconds = Counter(), Counter()
+    for r in trials.limit(-(-sample_rows // BATCH_ROWS) * len(rules)).collect():
+        rejected[r["rule"]] += r["rejected"]
+        seconds[r["rule"]] += r["seconds"]
+    return sorted(rules, key=lambda rule: -rejected[rule.__name__] / max(seconds[rule.__name__], 1e-9))
 
 
 _MEASURED = pa.schema(

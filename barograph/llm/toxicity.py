@@ -1,12 +1,17 @@
 """Toxic passages by maximum-scoring segments.
 
-Labelled documents give each word stem the log-odds of standing in a toxic text,
-shrunk by a Dirichlet prior in proportion to the stem's overall frequency.
-Stems that speak for toxicity beyond chance score above zero, all others a
+Labelled documents give each word the log-odds of standing in a toxic text,
+shrunk by a Dirichlet prior in proportion to the word's overall frequency.
+The forms of a longer word also score together, as a stem, for languages where
+most forms are rare; a form with a score of its own keeps it.  Words that speak for toxicity beyond chance score above zero, all others a
 little below.  One scan over a text then finds every segment that no extension
-improves.  As the best segment of a long harmless text is higher by chance, its
-score is turned into an extreme-value tail, and labelled documents map that
-to a probability.
+improves.
+
+Harmless texts hold such segments too, the more the longer they are.  Scores of their
+segments have an exponential tail, so the best score of a text follows an
+extreme-value distribution.  Its two parameters are fitted to clean labelled texts.
+A segment counts if chance rarely gives one as good in a text of that length, and
+labelled documents map what the counted segments say together to a probability.
 """
 
 from __future__ import annotations
@@ -14,29 +19,39 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barograph.llm.frames import map_batches, read_text_table
+from barograph.llm.frames import map_batches, read_text_table, stage
 from barograph.llm.labels import fit_logistic, labelled_documents
 
-STEM_LENGTH = 4
+STEM_LENGTH = 5
 PRIOR_TOKENS = 500.0
-LEAST_SURPRISE = 12.0
+# One text with the most uses of a word reaches about 17 where an eighth of the texts are toxic, so more than one must speak.
+LEAST_SURPRISE = 30.0
 LEAST_ODDS = 1.5
 MOST_REPEATS = 4
 BACKGROUND = -0.2
 THRESHOLD = 0.3
+# A segment counts if a clean text of that length has fewer than this many as good, on average.
+SIGNIFICANT = 0.05
+MOST_EVIDENCE = 50.0
 
 _WORD = re.compile(r"[^\W\d_]+")
 
 
-def stems(text: str | None) -> list[str]:
-    """The first letters of each word, in lower case; none for null."""
-    return [w[:STEM_LENGTH] for w in _WORD.findall((text or "").lower())]
+def words(text: str | None) -> list[str]:
+    """The words of a text in lower case; none for null."""
+    return _WORD.findall((text or "").lower())
+
+
+def stem(word: str) -> str:
+    """What a longer word shares with its other forms, marked by a hyphen; shorter words stand for themselves."""
+    return word[:STEM_LENGTH] + "-" if len(word) > STEM_LENGTH else word
 
 
 def toxic_segments(scores: dict[str, float], tokens: list[str]) -> list[tuple[int, int, float]]:
@@ -66,23 +81,30 @@ def toxic_segments(scores: dict[str, float], tokens: list[str]) -> list[tuple[in
     return [(start, end, high - low) for start, end, low, high in out]
 
 
-def stem_scores(labelled: DataFrame) -> dict[str, float]:
-    """Scores of the stems that mark toxic texts beyond chance, from documents (text, label).
+def word_scores(labelled: DataFrame) -> dict[str, float]:
+    """Scores of the words that mark toxic texts beyond chance, from documents (text, label).
 
-    One text counts for at most ``MOST_REPEATS`` uses of a stem.  Chance is ruled
-    out by a likelihood-ratio test of the stem's share of uses in toxic texts.
+    A text counts for at most ``MOST_REPEATS`` uses of a word, and equal texts count once.
+    Chance is ruled out by a likelihood-ratio test of the word's share of uses in toxic texts.
     """
-    schema = pa.schema([("stem", pa.string()), ("label", pa.int32()), ("n", pa.int64())])
+    schema = pa.schema([("word", pa.string()), ("label", pa.int32()), ("n", pa.int64())])
 
     def make():
         def count(rows: dict) -> dict:
-            seen = [(s, label, min(n, MOST_REPEATS)) for text, label in zip(rows["text"], rows["label"]) for s, n in Counter(stems(text)).items()]
+            seen = []
+            for text, label in zip(rows["text"], rows["label"]):
+                uses = Counter(words(text))
+                forms = Counter()
+                for word, n in uses.items():
+                    forms[stem(word)] += n
+                seen += [(w, label, min(n, MOST_REPEATS)) for w, n in (uses | forms).items()]
             return {name: [x[k] for x in seen] for k, name in enumerate(schema.names)}
 
         return count
 
     toxic, clean = (F.sum(F.when(F.col("label") == x, F.col("n")).otherwise(0)) for x in (1, 0))
-    counts = map_batches(labelled.select("text", "label"), make, schema).groupBy("stem").agg(toxic.alias("a"), clean.alias("b"))
+    distinct = labelled.groupBy(F.sha2("text", 256)).agg(F.max(F.struct("label", "text")).alias("one")).select("one.*")
+    counts = map_batches(distinct.select("text", "label"), make, schema).groupBy("word").agg(toxic.alias("a"), clean.alias("b"))
     totals = counts.agg(F.sum("a"), F.sum("b")).first()
     n_a, n_b = (float(x or 0) for x in totals)
     if not n_a or not n_b:
@@ -92,58 +114,88 @@ def stem_scores(labelled: DataFrame) -> dict[str, float]:
     odds = F.log(a / (n_a + PRIOR_TOKENS - a)) - F.log(b / (n_b + PRIOR_TOKENS - b))
     share, n = n_a / (n_a + n_b), F.col("a") + F.col("b")
     surprise = sum(2 * F.col(c) * F.log(F.greatest(F.col(c), F.lit(0.5)) / (n * p)) for c, p in (("a", share), ("b", 1 - share)))
-    marked = counts.filter(surprise >= LEAST_SURPRISE).select("stem", odds.alias("odds")).filter(F.col("odds") >= LEAST_ODDS)
-    return {r["stem"]: r["odds"] for r in marked.collect()}
+    marked = counts.filter(surprise >= LEAST_SURPRISE).select("word", odds.alias("odds")).filter(F.col("odds") >= LEAST_ODDS)
+    return {r["word"]: r["odds"] for r in marked.collect()}
+
+
+class Chance(NamedTuple):
+    """How often clean texts have segments of a score: ``rate * exp(-decay * score)`` per word."""
 
+    rate: float
+    decay: float
 
-_SCORED = pa.schema(
-    [("doc_id", pa.int64()), ("n_tokens", pa.int64()), ("evidence", pa.float64())]
+    def expected(self, score: float, n_words: int) -> float:
+        """Segments of at least this score in a clean text of ``n_words``, on average."""
+        return self.rate * n_words * math.exp(-self.decay * score)
+
+
+def fit_chance(clean: DataFrame) -> Chance:
+    """The extreme-value parameters of clean texts from their segments (see :func:`find_segments`).
+
+    Scores above the least possible one decay exponentially, by one over their mean excess.
+    One made-up segment of usual excess keeps both parameters finite where clean texts have none.
+    """
+    scores = F.transform("segments", lambda s: s["score"] - LEAST_ODDS)
+    excess = F.aggregate(scores, F.lit(0.0), lambda a, x: a + x)
+    n, total, n_words = clean.agg(F.sum(F.size("segments")), F.sum(excess), F.sum("n_words")).first()
+    n, total = (n or 0) + 1, (total or 0.0) + LEAST_ODDS
+    decay = n / total
+    return Chance(n / ((n_words or 0) + 1) * math.exp(decay * LEAST_ODDS), decay)
+
+
+_FOUND = pa.schema(
+    [("doc_id", pa.int64()), ("n_words", pa.int64())]
     + [("segments", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64()), ("score", pa.float64())])))]
 )
 
 
 def find_segments(docs: DataFrame, scores: dict[str, float]) -> DataFrame:
-    """Toxic segments of each document (doc_id, text), in word positions.
-
-    ``evidence`` is the summed score of the segments above what the best one of
-    a harmless text of that length reaches by chance, which grows with the
-    logarithm of the length; without segments it is zero.
-    """
+    """Number of words and all scoring segments of each document (doc_id, text), in word positions; other columns must be whole numbers."""
     columns = [c for c in docs.columns if c not in ("doc_id", "text")]
-    schema = pa.schema([*_SCORED, *(pa.field(c, pa.int32()) for c in columns)])
+    schema = pa.schema([*_FOUND, *(pa.field(c, pa.int32()) for c in columns)])
 
     def make():
         def scan(rows: dict) -> dict:
-            out = {name: [] for name in _SCORED.names} | {c: rows[c] for c in columns}
-            for doc_id, text in zip(rows["doc_id"], rows["text"]):
-                tokens = stems(text)
-                found = toxic_segments(scores, tokens)
-                chance = math.log1p(len(tokens) / 1000)
-                evidence = sum(s for _, _, s in found) - chance if found else 0.0
-                segments = [{"start": a, "end": b, "score": s} for a, b, s in found]
-                for name, value in zip(_SCORED.names, (doc_id, len(tokens), max(evidence, 0.0), segments)):
-                    out[name].append(value)
-            return out
+            texts = [[w if w in scores else stem(w) for w in words(text)] for text in rows["text"]]
+            found = [[dict(zip(("start", "end", "score"), s)) for s in toxic_segments(scores, text)] for text in texts]
+            return {**{c: rows[c] for c in ("doc_id", *columns)}, "n_words": [len(text) for text in texts], "segments": found}
 
         return scan
 
     return map_batches(docs.select("doc_id", "text", *columns), make, schema)
 
 
+def weigh_segments(found: DataFrame, chance: Chance) -> DataFrame:
+    """``found`` with its significant segments only, and ``evidence``, how unlikely they are together.
+
+    The evidence is the sum of the negative logarithms of how many such segments chance
+    gives; it is zero without significant ones.
+    """
+    surprise = lambda s: s["score"] * chance.decay - F.log(F.col("n_words") * chance.rate)
+    kept = F.filter("segments", lambda s: surprise(s) > -math.log(SIGNIFICANT))
+    evidence = F.aggregate("segments", F.lit(0.0), lambda a, s: a + surprise(s))
+    return found.withColumn("segments", kept).withColumn("evidence", F.least(evidence, F.lit(MOST_EVIDENCE)))
+
+
 def score_toxicity(docs: DataFrame, labels: DataFrame, where: Column | None = None) -> DataFrame:
     """Toxic segments and a probability ``score`` of each document (doc_id, text).
 
     Learns from ``labels`` (doc_id, toxic), only from rows that meet ``where``.
-    Without labels of both kinds every score is the share of toxic labels.
+    Without labels of both kinds every score is the share of toxic labels.  Null and empty
+    texts have no segments, and rows stay one to one, whatever their ids.
     """
     labelled = labelled_documents(docs.select("doc_id", "text"), labels, "toxic", where)
-    scores = stem_scores(labelled)
-    steps = find_segments(labelled.select("doc_id", "text", F.col("label").cast("int")), scores)
-    table = steps.groupBy(F.least(F.round("evidence", 1), F.lit(50.0)).alias("x"), "label").count().collect()
+    labelled = stage(labelled.select("doc_id", "text", F.col("label").cast("int")), "toxicity-labels")
+    # Texts that gave the words their scores say little about chance, so others measure it.
+    for_words = F.pmod(F.xxhash64("doc_id"), F.lit(3)) > 0
+    scores = word_scores(labelled.filter(for_words))
+    known = stage(find_segments(labelled.filter(~for_words), scores), "toxicity-segments")
+    chance = fit_chance(known.filter("label = 0"))
+    table = weigh_segments(known, chance).groupBy(F.round("evidence", 1).alias("x"), "label").count().collect()
     x, y, n = (np.array([r[c] for r in table], float) for c in ("x", "label", "count"))
     slope, constant = fit_logistic(x[:, None], y, n) if len(x) else (0.0, -5.0)
-    odds = F.least("evidence", F.lit(50.0)) * float(slope) + float(constant)
-    return find_segments(docs.select("doc_id", "text"), scores).withColumn("score", 1 / (1 + F.exp(-odds)))
+    odds = F.col("evidence") * float(slope) + float(constant)
+    return weigh_segments(find_segments(docs.select("doc_id", "text"), scores), chance).withColumn("score", 1 / (1 + F.exp(-odds)))
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:

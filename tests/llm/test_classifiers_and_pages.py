@@ -8,7 +8,7 @@ import corpus_pipeline
 import pyarrow as pa
 from pyspark.sql import functions as F
 
-from barograph.llm import quality, toxicity, web_pages
+from barograph.llm import packing, quality, toxicity, web_pages
 from tests.llm.rows import ODD_TEXTS, by_id, documents
 
 
@@ -22,6 +22,44 @@ def test_toxicity_on_held_out_documents(spark, sf001):
     assert sum(clean) <= 0.03 * len(clean)
 
 
+def test_long_clean_texts_are_marked_no_more_often_than_short_ones(spark, sf001):
+    """Long texts are made up of twenty clean ones that the classifier hasn't learned from."""
+    docs = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text")
+    labels = spark.read.parquet(f"{sf001}/labels.parquet").select("doc_id", "toxic")
+    clean = docs.join(labels.filter("toxic = 0 AND doc_id % 2 = 0"), "doc_id")
+    joined = [" ".join(r["texts"]) for r in clean.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(10))).agg(F.collect_list("text").alias("texts")).collect()]
+    long = spark.createDataFrame([(-1 - k, text) for k, text in enumerate(joined)], docs.schema)
+    scored = toxicity.score_toxicity(docs.union(long), labels, F.col("doc_id") % 2 == 1).join(clean.select("doc_id").union(long.select("doc_id")), "doc_id")
+    marked = {r["long"]: r["share"] for r in scored.groupBy((F.col("doc_id") < 0).alias("long")).agg(F.avg((F.col("score") >= toxicity.THRESHOLD).cast("int")).alias("share")).collect()}
+    assert all(len(text.split()) > 1000 for text in joined)
+    assert marked[True] <= max(marked[False], 0.1)
+
+
+def test_chance_follows_the_scores_of_clean_texts(spark):
+    rng = random.Random(9)
+    rows = [(1000, [(0, 1, toxicity.LEAST_ODDS + rng.expovariate(0.8)) for _ in range(5)]) for _ in range(400)]
+    clean = spark.createDataFrame(rows, "n_words long, segments array<struct<start: long, end: long, score: double>>")
+    chance = toxicity.fit_chance(clean)
+    assert abs(chance.decay - 0.8) < 0.05
+    assert abs(chance.expected(toxicity.LEAST_ODDS, 1000) - 5) < 0.1
+    weighed = toxicity.weigh_segments(spark.createDataFrame([(n, [(0, 1, 9.0)]) for n in (10, 10**6)], clean.schema), chance)
+    assert [len(r["segments"]) for r in weighed.orderBy("n_words").collect()] == [1, 0]
+
+
+def test_prior_strength_is_noise_over_spread(spark):
+    """Groups of 50 values: the means spread by 0.1, the values around them by 0.2, so a prior counts for 4 values."""
+    rng = random.Random(8)
+    groups = []
+    for k in range(2000):
+        middle = rng.gauss(0.5, 0.1)
+        values = [rng.gauss(middle, 0.2) for _ in range(50)]
+        groups.append((k % 2, len(values), sum(values), sum(v * v for v in values)))
+    schema = "host int, n long, total double, squares double"
+    assert abs(quality.prior_strength(spark.createDataFrame(groups, schema), "host") - 4) < 0.4
+    alike = [(0, 2, 1.0, 1.0)] * 5
+    assert quality.prior_strength(spark.createDataFrame(alike, schema), "host") == quality.STRONGEST_PRIOR
+
+
 def test_segments_cannot_be_improved():
     rng = random.Random(6)
     scores = {"x": 1.0, "y": 0.3}
@@ -118,3 +156,20 @@ def test_pipeline_keeps_clean_documents_and_columns(spark, sf0001):
         docs = kept
     packed = corpus_pipeline.run(spark, sf0001)
     assert {r["doc_id"] for r in packed.collect()} == {r["doc_id"] for r in docs.collect()}
+    sizes = packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).join(packing.sequences(packed), "sequence_id")
+    assert sizes.filter("length(ids) <> 4 * n").count() == 0
+
+
+def test_stages_on_repeated_rows_missing_ids_and_clashing_names(spark, sf0001):
+    shared = " ".join(f"p{k}" for k in range(60))
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(80))
+    texts = [(1, f"{own(1)} {shared}"), (1, f"{own(1)} {shared}"), (2, f"{shared} {own(2)}"), (None, own(3)), (None, own(3)), (4, None), (4, "")]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t or ""), "x", "y") for i, t in texts], "doc_id long, text string, lang string, source string, n_chars long, cut_text string, kept_text string")
+    key = lambda r: (r["doc_id"] is not None, r["doc_id"] or 0, r["text"] or "")
+    for name, expected in {
+        "near duplicates": [(None, own(3)), (None, own(3)), (1, texts[0][1]), (2, texts[2][1]), (4, None)],
+        "repeated passages": [(None, own(3)), (None, own(3)), (1, own(1) + " "), (2, " " + own(2)), (4, None)],
+    }.items():
+        kept = dict(corpus_pipeline.STAGES)[name](spark, docs, sf0001)
+        assert kept.columns == docs.columns
+        assert [(r["doc_id"], r["text"]) for r in sorted(kept.collect(), key=key)] == expected
