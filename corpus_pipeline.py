@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barograph.llm.contamination import contamination_report
-from barograph.llm.frames import read_text_table, stage
+from barograph.llm.frames import first_of_each_id, read_text_table, stage
 from barograph.llm.near_duplicates import near_duplicates
 from barograph.llm.packing import pack_documents
 from barograph.llm.quality import score_quality
@@ -24,24 +24,33 @@ PASSAGE_WORDS = 51
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents that the quality classifier accepts."""
+    """Documents that the quality classifier accepts.  A repeated id goes if any of its rows is rejected; rows without one stay."""
     judged = score_quality(docs, read_text_table(spark, data_dir, "labels", "doc_id", "quality"))
     return docs.join(judged.filter("not kept").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates, alike by four fifths or more."""
-    first = near_duplicates(docs, least=ALIKE_PERCENT).filter("kept").select("doc_id")
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """The first document of each group of near duplicates, alike by four fifths or more.
+
+    Of rows with one doc_id the first stays; rows without an id all stay.
+    """
+    docs = first_of_each_id(docs)
+    others = near_duplicates(docs.filter("doc_id IS NOT NULL"), least=ALIKE_PERCENT).filter("not kept").select("doc_id")
+    return docs.join(others, "doc_id", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without passages of over 50 words, or long strings, that stand elsewhere too; a character cut in two goes whole."""
-    cut = remove_repeats(docs, least_words=PASSAGE_WORDS).filter("size(removed) > 0").select("doc_id", F.col("kept_text").alias("cut_text"))
-    columns = {"text": F.coalesce("cut_text", "text")}
-    if "n_chars" in docs.columns:
-        columns["n_chars"] = F.when(F.col("cut_text").isNull(), F.col("n_chars")).otherwise(F.char_length("cut_text").cast("long"))
-    return docs.join(cut, "doc_id", "left").withColumns(columns).select(docs.columns)
+    """Documents without passages of over 50 words, or long strings, that stand elsewhere too; a character cut in two goes whole.
+
+    Of rows with one doc_id the first stays; texts without an id are compared but stay as they are.
+    """
+    docs = first_of_each_id(docs)
+    cut = remove_repeats(docs, least_words=PASSAGE_WORDS).filter("size(removed) > 0").select("doc_id", "kept_text")
+    found = docs.select("doc_id", F.struct("*").alias("doc")).join(cut, "doc_id", "left")
+    changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
+    return found.select(
+        *[F.when(F.col("kept_text").isNull(), F.col("doc")[c]).otherwise(changed.get(c, F.col("doc")[c])).alias(c) for c in docs.columns]
+    )
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -51,8 +60,8 @@ def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The pieces of all documents with their places in training sequences."""
-    return pack_documents(docs)
+    """The pieces of all documents with their token ids and their places in training sequences."""
+    return pack_documents(docs, with_ids=True)
 
 
 STAGES = [
