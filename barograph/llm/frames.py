@@ -25,7 +25,9 @@ def first_of_each_id(docs: DataFrame) -> DataFrame:
 
     Only ids are shuffled, and the rows of repeated ones.
     """
-    repeated = docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id")
+    repeated = stage(docs.groupBy("doc_id").count().filter("count > 1 AND doc_id IS NOT NULL").select("doc_id"), "repeated-ids")
+    if repeated.isEmpty():
+        return docs
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy("text"))
     more = docs.join(repeated, "doc_id", "left_semi").select(F.struct("*").alias("doc"), place.alias("place"))
     return docs.join(repeated, "doc_id", "left_anti").select(docs.columns).union(more.filter("place = 1").select("doc.*").select(docs.columns))
