@@ -20,6 +20,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from barograph.llm.contamination import joined_runs
 from barograph.llm.frames import map_batches, read_text_table, stage
@@ -304,32 +305,35 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, least_words: int | Non
 
     Returns doc_id, n_bytes of the whole text, the ``removed`` runs [start, end)
     and the ``kept`` bytes end to end, as they are and as text without characters
-    cut in two.  Strings are judged on the input, overlaps count, and a null text
-    is empty.
+    cut in two, and the ``other`` columns of ``docs``.  Strings are judged on the input and
+    overlaps count.  A null text is empty, but stays null as text.
     """
+    other = F.struct(*[c for c in docs.columns if c != "text"]).alias("other")
+    found = docs.select("doc_id", "text", other)
+    schema = pa.schema([*_KEPT, *to_arrow_schema(found.select("other").schema)])
 
     def make():
         def cut(rows: dict) -> dict:
-            out = {name: [] for name in _KEPT.names}
+            out = {name: [] for name in _KEPT.names} | {"other": rows["other"]}
             for doc_id, text, runs, word_runs in zip(*(rows[c] for c in ("doc_id", "text", "runs", "word_runs"))):
                 raw = text_bytes(text)
                 removed = joined_runs((runs or []) + word_places(raw, word_runs))
                 edges = [0, *(x for run in removed for x in run), len(raw)]
                 parts = [raw[a:b] for a, b in zip(edges[::2], edges[1::2])]
-                text = "".join(x.decode(errors="ignore") for x in parts)
-                for name, value in zip(out, (doc_id, len(raw), removed, b"".join(parts), text)):
+                left = None if text is None else "".join(x.decode(errors="ignore") for x in parts)
+                for name, value in zip(_KEPT.names, (doc_id, len(raw), removed, b"".join(parts), left)):
                     out[name].append(value)
             return out
 
         return cut
 
-    found = docs.select("doc_id", "text").join(repeated_runs(docs, length), "doc_id", "left")
+    found = found.join(repeated_runs(docs, length), "doc_id", "left")
     if least_words is None:
         found = found.withColumn("word_runs", F.lit(None).cast("array<array<long>>"))
     else:
         by_word = repeated_runs(docs, least_words * WORD_BYTES, word_codes).withColumnRenamed("runs", "word_runs")
         found = found.join(by_word, "doc_id", "left")
-    return map_batches(found, make, _KEPT)
+    return map_batches(found, make, schema)
 
 
 def repeat_removal(spark: SparkSession, data_dir: str) -> DataFrame:
