@@ -44,13 +44,12 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -
 
     Of rows with one doc_id the first stays; texts without an id are compared but stay as they are.
     """
-    docs = first_of_each_id(docs)
-    cut = remove_repeats(docs, least_words=PASSAGE_WORDS).filter("size(removed) > 0").select("doc_id", "kept_text")
-    found = docs.select("doc_id", F.struct("*").alias("doc")).join(cut, "doc_id", "left")
-    changed = {"text": F.col("kept_text"), "n_chars": F.char_length("kept_text").cast("long")}
-    return found.select(
-        *[F.when(F.col("kept_text").isNull(), F.col("doc")[c]).otherwise(changed.get(c, F.col("doc")[c])).alias(c) for c in docs.columns]
-    )
+    cut = remove_repeats(first_of_each_id(docs), least_words=PASSAGE_WORDS)
+    length = F.when(F.size("removed") > 0, F.char_length("kept_text").cast("long"))
+    columns = {c: F.col("other")[c] for c in docs.columns if c != "text"} | {"text": F.col("kept_text")}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.coalesce(length, columns["n_chars"])
+    return cut.select(*[columns[c].alias(c) for c in docs.columns])
 
 
 def drop_contaminated_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
