@@ -26,6 +26,8 @@ class StatusByName:
             return 503, "busy"
         if name == "garbled":
             return 200, "{not json"
+        if name == "codeless":
+            return None, "{}"
         body = {"latitude": site["lat"], "longitude": site["lon"], "current": {"time": "2026-01-01T00:00"}}
         return 200, json.dumps(body)
 
@@ -38,6 +40,7 @@ def test_fetch_lands_one_row_per_site(spark):
         ("down", None, 1.0, 2.0),
         ("busy", "X", 1.0, 2.0),
         ("garbled", "X", 1.0, 2.0),
+        ("codeless", "X", 1.0, 2.0),
         ("fine", "X", 1.0, 2.0),
         (" ", "X", 1.0, 2.0),
     ]
@@ -51,6 +54,7 @@ def test_fetch_lands_one_row_per_site(spark):
         "down": ("connection_error", 1, None),
         "busy": ("http_error", 1, 503),
         "garbled": ("invalid_json", 1, 200),
+        "codeless": ("ok", 1, None),
     }
     ids = [r["payload_id"] for r in landed.select("payload_id").collect()]
     assert len(set(ids)) == len(ids)
