@@ -18,6 +18,7 @@ the same rows and counts as a run that never stopped.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,7 +30,7 @@ from barograph.operators import payloads as P
 from barograph.operators import quality as Q
 from barograph.operators.points import moved_points
 from barograph.operators.ingest import IngestPlan, classify_payloads
-from barograph.session import is_written, join_path, new_run_dir
+from barograph.session import join_path, new_run_dir, next_attempt
 from barograph.sources.fetch import Transport, land_current_weather, number_requests
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
@@ -65,9 +66,10 @@ def stage(df: DataFrame, path: str) -> DataFrame:
 
     A copy that an earlier attempt finished is used as it is.
     """
-    if not is_written(df.sparkSession, path):
-        df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    attempt, done = next_attempt(df.sparkSession, path)
+    if not done:
+        df.write.parquet(attempt)
+    return df.sparkSession.read.schema(df.schema).parquet(attempt)
 
 
 def weather_store(spark: SparkSession, data_dir: str, root: str) -> TableStore:
@@ -105,9 +107,9 @@ def ingest(
     stopped.  The payloads are parsed again then, because a stream must read each
     batch whole; the decisions stay.
     """
-    resumed = is_written(store.spark, join_path(work_dir, "decisions"))
-    records = join_path(work_dir, "records")
-    classify_payloads(payloads, now).write.mode("overwrite").parquet(records)
+    _, resumed = next_attempt(store.spark, join_path(work_dir, "decisions"))
+    records = join_path(work_dir, f"records-{uuid.uuid4().hex[:12]}")
+    classify_payloads(payloads, now).write.parquet(records)
     classified = store.spark.read.parquet(records)
     bounds = (
         classified.where(F.col("stage").isNull())

@@ -76,6 +76,27 @@ def is_written(spark: SparkSession, path: str) -> bool:
     return marker.getFileSystem(spark._jsc.hadoopConfiguration()).exists(marker)
 
 
+def next_attempt(spark: SparkSession, path: str) -> tuple[str, bool]:
+    """The folder that holds or shall hold what belongs at ``path``, and whether it is complete.
+
+    Files of a write that stopped stay where they are, unread: the next write takes
+    ``path-2``, and so on.
+    """
+    files = spark._jvm.org.apache.hadoop.fs.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    attempt, number = path, 1
+    while not (done := is_written(spark, attempt)) and files.exists(spark._jvm.org.apache.hadoop.fs.Path(attempt)):
+        number += 1
+        attempt = f"{path}-{number}"
+    return attempt, done
+
+
+def finished_folders(spark: SparkSession, pattern: str) -> list[str]:
+    """The folders that match ``pattern`` and hold a finished write."""
+    marker = spark._jvm.org.apache.hadoop.fs.Path(pattern, "_SUCCESS")
+    found = marker.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(marker)
+    return [f.getPath().getParent().toString() for f in found or []]
+
+
 def partition_values(spark: SparkSession, path: str) -> list[str]:
     """Values of the ``column=value`` folders in ``path``, in order; none if it doesn't exist."""
     folder = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -28,6 +28,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from barograph.operators.flatten import location_dimension
 from barograph.operators.outages import find_outages
@@ -35,10 +36,13 @@ from barograph.operators.sync import to_flat_copy
 from barograph.plans.ingest import DEFAULT_NOW, REPORT_COLUMNS, ingest, weather_store
 from barograph.plans.search import backfill_embeddings, vector_store
 from barograph.schemas import FLAT_COPY, INGEST_REPORT, PAYLOADS, READINGS
-from barograph.session import join_path, new_run_dir, use_utc
-from barograph.sources.tables import WeatherTables, read_table_or_none, table_path
+from barograph.session import finished_folders, join_path, new_run_dir, partition_values, use_utc
+from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
+OUTCOME_COUNTS = StructType().add("outcome", "string").add("records", "long")
+FETCH_COUNTS = StructType().add("status", "string").add("attempts", "integer").add("records", "long")
+
 
 def read_stream(
     spark: SparkSession, path: str, schema, max_files_per_trigger: int | None = None
@@ -58,14 +62,23 @@ def _start(writer, trigger: dict | None) -> StreamingQuery:
 
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's rows as partition ``batch_id``, replacing that partition on a retry."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("batch_id")
-        .parquet(path)
-    )
+    """Write one micro-batch's rows to a folder of their own; a retry adds another, which then counts instead."""
+    folder = join_path(path, f"batch_id={batch_id}")
+    attempt = max(map(int, partition_values(df.sparkSession, folder)), default=0) + 1
+    df.write.parquet(join_path(folder, f"attempt={attempt}"))
+
+
+def read_batches(spark: SparkSession, path: str, schema: StructType, last_only: bool = False) -> DataFrame:
+    """What micro-batches wrote to ``path``, each as its last finished attempt left it, or only the last of them."""
+    attempts: dict[int, tuple[int, str]] = {}
+    for folder in finished_folders(spark, join_path(path, "batch_id=*", "attempt=*")):
+        batch, attempt = (int(part.partition("=")[2]) for part in folder.split("/")[-2:])
+        attempts[batch] = max(attempts.get(batch, (0, "")), (attempt, folder))
+    if not attempts:
+        return spark.createDataFrame([], schema)
+    folders = [attempts[max(attempts)]] if last_only else attempts.values()
+    read = spark.read.schema(schema).option("basePath", path)
+    return read.parquet(*[folder for _, folder in folders]).select(schema.names)
 
 
 def ingest_stream(
@@ -98,29 +111,26 @@ def ingest_stream(
 
 def read_ingest_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every reading an ingest stream inserted, over all its micro-batches."""
-    report = read_table_or_none(spark, join_path(out_dir, "report"), INGEST_REPORT)
-    if report is None:
-        return spark.createDataFrame([], INGEST_REPORT)
-    return report.select(*REPORT_COLUMNS)
+    return read_batches(spark, join_path(out_dir, "report"), INGEST_REPORT).select(*REPORT_COLUMNS)
 
 
 def read_running_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     """Running total per ingest outcome over all micro-batches so far."""
-    counts = spark.read.parquet(join_path(out_dir, "outcome_counts"))
+    counts = read_batches(spark, join_path(out_dir, "outcome_counts"), OUTCOME_COUNTS)
     return counts.groupBy("outcome").agg(F.sum("records").alias("records"))
 
 
 def outcome_counts_stream(
     payloads: DataFrame, out_path: str, checkpoint: str, trigger: dict | None = None
 ) -> StreamingQuery:
-    """Running count of distinct payload_ids per (status, attempts), rewritten to ``out_path``.
+    """Running count of distinct payload_ids per (status, attempts), for :func:`read_outcome_counts`.
 
     A payload delivered again, in the same or a later micro-batch, is not
     counted again: deduplication state keeps every payload_id seen.
     """
 
     def publish(counts: DataFrame, batch_id: int) -> None:
-        counts.write.mode("overwrite").parquet(out_path)
+        _write_batch_partition(counts, out_path, batch_id)
 
     counts = (
         payloads.select("payload_id", "status", "attempts")
@@ -136,6 +146,11 @@ def outcome_counts_stream(
     return _start(writer, trigger)
 
 
+def read_outcome_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """The counts as the last micro-batch left them."""
+    return read_batches(spark, out_path, FETCH_COUNTS, last_only=True)
+
+
 def flat_copy_stream(
     readings: DataFrame,
     read_locations: Callable[[], DataFrame],
@@ -148,7 +163,7 @@ def flat_copy_stream(
     Unlike the mark-based sync, nothing depends on reading_time, so late
     readings are copied too.  ``read_locations`` is called for every
     micro-batch, so locations added while the stream runs are found.  A
-    retried micro-batch replaces its own partition of the folder.
+    retried micro-batch counts in place of its first attempt (see :func:`read_batches`).
     """
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
@@ -181,8 +196,25 @@ def embedding_stream(
     return _start(writer, trigger)
 
 
-FETCHES = "payload_id long, site_name string, fetched_at timestamp, status string, batch_id long"
-OUTAGES = "first_payload_id long, site_name string, started_at timestamp, last_failed_at timestamp, failures long, timeouts long, recovered_at timestamp, batch_id long"
+FETCHES = (
+    StructType()
+    .add("payload_id", "long")
+    .add("site_name", "string")
+    .add("fetched_at", "timestamp")
+    .add("status", "string")
+    .add("batch_id", "long")
+)
+OUTAGES = (
+    StructType()
+    .add("first_payload_id", "long")
+    .add("site_name", "string")
+    .add("started_at", "timestamp")
+    .add("last_failed_at", "timestamp")
+    .add("failures", "long")
+    .add("timeouts", "long")
+    .add("recovered_at", "timestamp")
+    .add("batch_id", "long")
+)
 
 
 def outage_stream(payloads: DataFrame, out_dir: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
@@ -190,13 +222,13 @@ def outage_stream(payloads: DataFrame, out_dir: str, checkpoint: str, trigger: d
 
     Each micro-batch stores its fetches, then works out anew the outages of the sites
     in it: a late fetch may split, lengthen or join outages reported before.  A retried
-    micro-batch replaces its own partition of both tables.
+    micro-batch counts in place of its first attempt in both tables.
     """
     spark, fetches_path = payloads.sparkSession, join_path(out_dir, "fetches")
 
     def run_batch(batch: DataFrame, batch_id: int) -> None:
         _write_batch_partition(batch, fetches_path, batch_id)
-        fetches = spark.read.schema(FETCHES).parquet(fetches_path)
+        fetches = read_batches(spark, fetches_path, FETCHES)
         sites = fetches.where(F.col("batch_id") == batch_id).select(F.struct("site_name").alias("site")).distinct()
         touched = fetches.withColumn("site", F.struct("site_name")).join(sites, "site", "left_semi").drop("site", "batch_id")
         _write_batch_partition(find_outages(touched.dropDuplicates(["payload_id"])), join_path(out_dir, "outages"), batch_id)
@@ -207,10 +239,7 @@ def outage_stream(payloads: DataFrame, out_dir: str, checkpoint: str, trigger: d
 
 def read_outages(spark: SparkSession, out_dir: str) -> DataFrame:
     """Every site's outages as the last micro-batch with fetches of that site left them."""
-    written = read_table_or_none(spark, join_path(out_dir, "outages"), OUTAGES)
-    if written is None:
-        return spark.createDataFrame([], OUTAGES).drop("batch_id")
-    written = written.withColumn("site", F.struct("site_name"))
+    written = read_batches(spark, join_path(out_dir, "outages"), OUTAGES).withColumn("site", F.struct("site_name"))
     last = written.groupBy("site").agg(F.max("batch_id").alias("batch_id"))
     return written.join(last, ["site", "batch_id"], "left_semi").drop("site", "batch_id")
 
@@ -239,7 +268,7 @@ def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_
     payloads = read_stream(spark, table_path(data_dir, "payloads"), PAYLOADS, max_files_per_trigger)
     out = join_path(run, "counts")
     _run_to_end(outcome_counts_stream(payloads, out, join_path(run, "checkpoint")))
-    return spark.read.parquet(out)
+    return read_outcome_counts(spark, out)
 
 
 def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -249,7 +278,7 @@ def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: i
     readings = read_stream(spark, table_path(data_dir, "weather_readings"), READINGS, max_files_per_trigger)
     out = join_path(run, "flat")
     _run_to_end(flat_copy_stream(readings, lambda: WeatherTables(spark, data_dir).locations, out, join_path(run, "checkpoint")))
-    return spark.read.schema(FLAT_COPY).parquet(out).select(FLAT_COPY.names)
+    return read_batches(spark, out, FLAT_COPY)
 
 
 def stream_embeddings_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:

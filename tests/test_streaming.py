@@ -76,7 +76,7 @@ def test_outcome_stream_counts_each_record_once(spark, sf0001, scratch):
     _move_into(landing, pieces[2:])
     J.outcome_counts_stream(J.read_stream(spark, landing, PAYLOADS, 1), out, ck).awaitTermination()
     assert_same_rows(
-        spark_rows(spark.read.parquet(out)),
+        spark_rows(J.read_outcome_counts(spark, out)),
         spark_rows(I.fetch_outcomes_report(spark, sf0001)),
         ["status", "attempts", "records"],
     )
