@@ -75,9 +75,10 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
     A table stored as a few large row groups is scanned by a few tasks; the
     work that follows (parsing JSON bodies, say) would then use only those
     cores.  Sources that already arrive in enough splits, as large tables
-    do, are left as they are, so no shuffle is added at scale.
+    do, are left as they are, so no shuffle is added at scale.  So are
+    streams, whose splits aren't known beforehand.
     """
     target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if df.isStreaming or df.rdd.getNumPartitions() >= target:
         return df
     return df.repartition(target)

@@ -8,6 +8,7 @@
   retried micro-batch resumes from the decisions staged under its batch id,
   so readings, report and counts come out as if it had never stopped.
 * :func:`outcome_counts_stream` keeps running counts of fetch outcomes.
+* :func:`first_arrival_stream` keeps the first accepted record of each reading.
 * :func:`flat_copy_stream` copies stored readings, joined to their
   locations as they are by then, to a folder of its own, each micro-batch once.
 * :func:`outage_stream` keeps each site's outages up to date.
@@ -31,6 +32,8 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from barograph.operators.flatten import location_dimension
+from barograph.operators.ingest import classify_payloads
+from barograph.operators.keys import first_arrivals
 from barograph.operators.outages import find_outages
 from barograph.operators.sync import to_flat_copy
 from barograph.plans.ingest import DEFAULT_NOW, REPORT_COLUMNS, ingest, weather_store
@@ -40,6 +43,14 @@ from barograph.session import finished_folders, join_path, new_run_dir, partitio
 from barograph.sources.tables import WeatherTables, table_path
 from barograph.store import TableStore
 
+FIRST_ARRIVALS = (
+    StructType()
+    .add("location_name", "string")
+    .add("reading_time", "timestamp")
+    .add("payload_id", "long")
+    .add("copies", "long")
+    .add("batch_id", "long")
+)
 OUTCOME_COUNTS = StructType().add("outcome", "string").add("records", "long")
 FETCH_COUNTS = StructType().add("status", "string").add("attempts", "integer").add("records", "long")
 
@@ -151,6 +162,32 @@ def read_outcome_counts(spark: SparkSession, out_path: str) -> DataFrame:
     return read_batches(spark, out_path, FETCH_COUNTS, last_only=True)
 
 
+def first_arrival_stream(
+    payloads: DataFrame, out_path: str, checkpoint: str, now: dt.datetime = DEFAULT_NOW, trigger: dict | None = None
+) -> StreamingQuery:
+    """Keep the first-landed accepted record of each location and reading time, for :func:`read_first_arrivals`.
+
+    The first record of each key so far lies in the stream's state, so neither stored
+    readings nor earlier micro-batches are read.  Records may come in any order:
+    one that landed earlier takes the place of one that was seen earlier.
+    """
+    accepted = classify_payloads(payloads, now).where(F.col("stage").isNull())
+    firsts = first_arrivals(accepted.select("location_name", "reading_time", "landed_at", "payload_id"))
+
+    def publish(changed: DataFrame, batch_id: int) -> None:
+        _write_batch_partition(changed.drop("landed_at"), out_path, batch_id)
+
+    writer = firsts.writeStream.outputMode("update").foreachBatch(publish).option("checkpointLocation", checkpoint)
+    return _start(writer, trigger)
+
+
+def read_first_arrivals(spark: SparkSession, out_path: str) -> DataFrame:
+    """Winning payload and number of copies of each location and reading time, as the last micro-batch with that key left them."""
+    last = F.max(F.struct("batch_id", "payload_id", "copies")).alias("last")
+    changes = read_batches(spark, out_path, FIRST_ARRIVALS).groupBy("location_name", "reading_time").agg(last)
+    return changes.select("location_name", "reading_time", "last.payload_id", "last.copies")
+
+
 def flat_copy_stream(
     readings: DataFrame,
     read_locations: Callable[[], DataFrame],
@@ -271,6 +308,16 @@ def stream_outcome_counts_job(spark: SparkSession, data_dir: str, max_files_per_
     return read_outcome_counts(spark, out)
 
 
+def stream_first_arrivals_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Follow the folder's landed payloads as a stream; returns the first accepted record of each location and reading time."""
+    use_utc(spark)
+    run = new_run_dir(spark, "stream-arrivals")
+    payloads = read_stream(spark, table_path(data_dir, "payloads"), PAYLOADS, max_files_per_trigger)
+    out = join_path(run, "out")
+    _run_to_end(first_arrival_stream(payloads, out, join_path(run, "checkpoint")))
+    return read_first_arrivals(spark, out)
+
+
 def stream_sync_job(spark: SparkSession, data_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Copy the folder's readings, flattened, as a stream."""
     use_utc(spark)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -14,6 +15,8 @@ from barograph.sources.tables import WeatherTables
 from barograph.streaming import jobs as J
 from tests.compare import assert_same_rows, spark_rows
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+
 
 def _land_in_pieces(df, order_col, folder, pieces):
     """Write ``df`` as ``pieces`` files in ``order_col`` order, one landing folder each."""
@@ -82,6 +85,24 @@ def test_outcome_stream_counts_each_record_once(spark, sf0001, scratch):
     )
 
 
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_first_arrivals_come_from_state_in_any_order(spark, sf0001, scratch, newest_first):
+    payloads = WeatherTables(spark, sf0001).payloads
+    pieces = _land_in_pieces(payloads.unionByName(payloads.limit(500)), "landed_at", os.path.join(scratch, "pieces"), 4)
+    if newest_first:
+        pieces.reverse()
+    landing, out, ck = (os.path.join(scratch, name) for name in ("landing", "arrivals", "ck"))
+    spark.conf.set(STATE_STORE, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    try:
+        for part in (pieces[:2], pieces[2:]):  # the second run restarts from the checkpoint
+            _move_into(landing, part)
+            J.first_arrival_stream(J.read_stream(spark, landing, PAYLOADS, 1), out, ck).awaitTermination()
+    finally:
+        spark.conf.unset(STATE_STORE)
+    found = J.read_first_arrivals(spark, out)
+    assert_same_rows(spark_rows(found), spark_rows(I.first_arrivals_report(spark, sf0001)), found.columns)
+
+
 def test_flat_copy_stream_copies_late_readings_once(spark, sf0001, scratch):
     t = WeatherTables(spark, sf0001)
     # Land readings in arrival order, so late readings come after newer ones.
