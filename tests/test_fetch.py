@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import json
+import os
 
-from barograph.schemas import POLL_SITES
+from barograph.schemas import PAYLOADS, POLL_SITES
 from barograph.sources.fetch import fetch_current_weather
 from barograph.sources.poll_sites import load_poll_sites
+from barograph.sources.service import FORMAT, register_weather_service
 
 
 class StatusByName:
@@ -59,3 +61,26 @@ def test_fetch_lands_one_row_per_site(spark):
     ids = [r["payload_id"] for r in landed.select("payload_id").collect()]
     assert len(set(ids)) == len(ids)
     assert landed.where("landed_at is null or fetched_at is null").count() == 0
+
+
+def test_service_is_read_as_a_table_and_as_a_stream(spark, scratch):
+    names = ["fine", "slow-once", "slow-always", "down", "busy", "garbled"] + [f"fine-{k}" for k in range(20)]
+    sites, landing = os.path.join(scratch, "sites"), os.path.join(scratch, "landing")
+    spark.createDataFrame([(n, "X", float(k), 2.0) for k, n in enumerate(names)], "name string, country string, lat double, lon double").write.parquet(sites)
+    register_weather_service(spark, StatusByName())
+    options = {"sites": sites, "parallel_requests": "3", "pause_s": "0", "retry_pause_s": "0"}
+    once = spark.read.format(FORMAT).options(**options).load().collect()
+    assert sorted(r["site_name"] for r in once) == sorted(names)
+    assert {r["site_name"]: (r["status"], r["attempts"]) for r in once}["slow-once"] == ("ok", 2)
+
+    def follow(interval_s):
+        stream = spark.readStream.format(FORMAT).options(**options, interval_s=str(interval_s)).load()
+        writer = stream.writeStream.format("parquet").option("checkpointLocation", os.path.join(scratch, "ck"))
+        writer.trigger(availableNow=True).start(landing).awaitTermination()
+        return [r["payload_id"] for r in spark.read.schema(PAYLOADS).parquet(landing).collect()]
+
+    first = follow(10**9)
+    assert len(set(first)) == len(first) == len(names)
+    assert sorted(follow(10**9)) == sorted(first)  # a restart within the interval requests nothing
+    later = follow(5 * 10**8)  # intervals of half the length: another has begun
+    assert len(set(later)) == len(later) == 2 * len(names)
