@@ -48,6 +48,14 @@ def test_each_task_keeps_few_vectors_per_anchor(spark):
     assert near.groupBy(F.spark_partition_id(), "anchor_key").count().where("count > 4 * 3").isEmpty()
 
 
+def test_search_with_vectors_kept_apart_from_readings(spark, sf001):
+    usable = SE._usable(spark, sf001).withColumn("key", F.md5(F.array_join("embedding", ",")))
+    anchors = S.latest_embedded(usable).join(usable.select("id", "key"), "id")
+    vectors = usable.select("key", "embedding").dropDuplicates(["key"])
+    apart = S.nearest_exact(usable.drop("embedding"), anchors.drop("embedding"), vector="key", embeddings=vectors)
+    assert_same_rows(spark_rows(apart), spark_rows(S.nearest_exact(usable, anchors)), RANK_COLUMNS)
+
+
 def test_inverted_lists(spark, sf001):
     usable = SE._usable(spark, sf001)
     anchors = S.latest_embedded(usable)
