@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import collections
 import os
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from barograph.functions.vectors import HashingSentenceEncoder
+from barograph.functions.vectors import HashingSentenceEncoder, column_matrix, cosine_distances
 from barograph.operators import embeddings as E
 from barograph.operators import ivf as IVF
 from barograph.operators import similarity as S
@@ -56,6 +58,19 @@ def test_search_with_vectors_kept_apart_from_readings(spark, sf001):
     assert_same_rows(spark_rows(apart), spark_rows(S.nearest_exact(usable, anchors)), RANK_COLUMNS)
 
 
+def test_filing_vectors_takes_little_memory():
+    """10,000 vectors are 31 MB as doubles; far fewer are held at once."""
+    rng = np.random.default_rng(3)
+    vectors = pa.array(list(rng.normal(size=(10_000, 384)).astype(np.float32)), pa.list_(pa.float32()))
+    centres = rng.normal(size=(100, 384))
+    tracemalloc.start()
+    found = IVF.nearest_centres(vectors, centres)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 12e6
+    assert found[:50].tolist() == cosine_distances(column_matrix(vectors[:50]), centres).argmin(axis=1).tolist()
+
+
 def test_inverted_lists(spark, sf001):
     usable = SE._usable(spark, sf001)
     anchors = S.latest_embedded(usable)
