@@ -146,6 +146,12 @@ def test_payload_shapes(spark):
     assert parsed["nan"].temperature_c != parsed["nan"].temperature_c
 
 
+def test_each_json_value_is_read_once(spark, sf0001):
+    payloads = spark.read.parquet(f"{sf0001}/payloads.parquet")
+    plan = P.inspect_payloads(payloads)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("schemaOfVariant(") == 1
+
+
 def test_bodies_with_leading_white_space_and_quoted_nan(spark):
     # Bodies made up for the test.
     quoted = _body()[:-1] + ', "note": "a [NaN] b"}'
