@@ -50,6 +50,16 @@ def test_each_task_keeps_few_vectors_per_anchor(spark):
     assert near.groupBy(F.spark_partition_id(), "anchor_key").count().where("count > 4 * 3").isEmpty()
 
 
+def test_readings_of_one_vector_are_told_apart_without_sorting_vectors(spark):
+    rows = [(id, "Here", [0.5] * 384 if id % 3 else [0.0] * 383 + [float(id)]) for id in range(1, 13)]
+    usable = spark.createDataFrame(rows, "id long, location_name string, embedding array<float>")
+    lowest = S.lowest_ids_per_vector(usable, 2)
+    assert sorted((r["vec_key"], r["id"]) for r in lowest.collect()) == [(1, 1), (1, 2), (3, 3), (6, 6), (9, 9), (12, 12)]
+    plan = lowest._jdf.queryExecution().executedPlan().toString()
+    sorts = [line for line in plan.splitlines() if "Sort [" in line]
+    assert sorts and not any("embedding" in line for line in sorts)
+
+
 def test_search_with_vectors_kept_apart_from_readings(spark, sf001):
     usable = SE._usable(spark, sf001).withColumn("key", F.md5(F.array_join("embedding", ",")))
     anchors = S.latest_embedded(usable).join(usable.select("id", "key"), "id")
