@@ -152,6 +152,21 @@ def test_each_json_value_is_read_once(spark, sf0001):
     assert plan.count("schemaOfVariant(") == 1
 
 
+def test_json_values_are_read_by_compiled_code(spark, sf0001):
+    payloads = spark.read.parquet(f"{sf0001}/payloads.parquet")
+    plan = P.inspect_payloads(payloads)._jdf.queryExecution().executedPlan().toString()
+    assert "lambda" not in plan
+
+
+def test_numbers_too_large_for_a_double_are_not_text(spark):
+    # Bodies made up for the test.
+    bodies = {"large": _body().replace("31.0", "-1e999"), "word": _body(temperature_2m="-Infinity"), "time": _body().replace('"2026-08-04T14:15"', "1e999")}
+    got = {r.site_name: r for r in P.inspect_payloads(_payload_rows(spark, list(bodies.items()))).collect()}
+    assert (got["large"].shape, got["large"].temperature_c) == (None, float("-inf"))
+    assert (got["word"].shape, got["word"].temperature_c) == ("malformed", None)
+    assert (got["time"].shape, got["time"].raw_time) == ("malformed", None)
+
+
 def test_bodies_with_leading_white_space_and_quoted_nan(spark):
     # Bodies made up for the test.
     quoted = _body()[:-1] + ', "note": "a [NaN] b"}'
