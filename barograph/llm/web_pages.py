@@ -4,6 +4,10 @@ Markup tells the article from declared page furniture.  Text that is neither is
 judged by its host: its words and those of the furniture form one token stream
 for each page, the suffixes of a host's streams are sorted, and long runs that
 also stand on other pages are boilerplate.  Only runs of a page's own remain.
+
+Articles are compared across their host too.  They may quote each other, so there
+only a run that stands in every article of the host is boilerplate, such as
+a notice that the site's template puts into each of them.
 """
 
 from __future__ import annotations
@@ -22,6 +26,7 @@ from barograph.session import ship_barograph
 
 LEAST_RUN = 8
 SUFFIX_WORDS = 64
+LEAST_ARTICLES = 10
 
 ARTICLE, PLAIN, FURNITURE = 0, 1, 2
 
@@ -206,11 +211,103 @@ def repeated_runs(blocks: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
     return found.groupBy("host", "block_key").agg(F.collect_list(F.array(F.col("at"), F.col("at") + F.col("length"))).alias("runs"))
 
 
+def _outside(words: list[str], runs: list[list[int]]) -> list[str]:
+    """The words that no run [start, end) covers."""
+    at, kept = 0, []
+    for start, end in joined_runs(runs):
+        kept += words[at:start]
+        at = end
+    return kept + words[at:]
+
+
+def _starts(words: list[str], least_run: int) -> list[str]:
+    """The first ``least_run`` words of each suffix that has as many."""
+    return [" ".join(words[at : at + least_run]) for at in range(len(words) - least_run + 1)]
+
+
+_SUFFIXES = pa.schema(
+    [("host", pa.string()), ("n_articles", pa.int64()), ("start", pa.string()), ("first", pa.list_(pa.string())), ("last", pa.list_(pa.string()))]
+)
+
+
+def template_runs(articles: DataFrame, least_run: int = LEAST_RUN, least_articles: int = LEAST_ARTICLES) -> DataFrame:
+    """Runs of ``least_run`` words or more that stand in every article (host, text) of a host.
+
+    Returns host and ``runs``, lists of words.  Hosts with fewer than ``least_articles``
+    different articles have none, and articles too short for a run don't count.
+    What is in every article is in the shortest, so only suffixes that begin like one of that
+    article are compared.  All suffixes with the same start share what the first
+    and the last of them in sorted order share.
+    """
+    version = F.struct(F.char_length("text").alias("size"), F.xxhash64("text").alias("digest"))
+    long_enough = F.col("text").rlike(f"(?<![^ \\n])([^ \\n]++ ){{{least_run - 1}}}[^ \\n]")
+    able = articles.filter(long_enough).select("host", "text", version.alias("version"))
+    hosts = able.groupBy("host").agg(F.count("*").alias("n_articles"), F.count_distinct("version").alias("n_versions"), F.min("version").alias("version"))
+    hosts = stage(hosts.filter(F.col("n_versions") >= least_articles), "article-hosts")
+    shortest = able.join(hosts, ["host", "version"]).groupBy("host", "n_articles").agg(F.first("text").alias("shortest"))
+
+    def make():
+        def compare(rows: dict) -> dict:
+            out = {name: [] for name in _SUFFIXES.names}
+            known = {}
+            for host, n_articles, text, least in zip(rows["host"], rows["n_articles"], rows["text"], rows["shortest"]):
+                if host not in known:
+                    known[host] = {start for block in least.split("\n\n") for start in _starts(block.split(" "), least_run)}
+                suffixes: dict[str, tuple[list[str], list[str]]] = {}
+                for words in (block.split(" ") for block in text.split("\n\n")):
+                    for at, start in enumerate(_starts(words, least_run)):
+                        if start in known[host]:
+                            suffix = words[at : at + SUFFIX_WORDS]
+                            first, last = suffixes.get(start, (suffix, suffix))
+                            suffixes[start] = min(first, suffix), max(last, suffix)
+                for start, (first, last) in suffixes.items():
+                    for name, value in zip(out, (host, n_articles, start, first, last)):
+                        out[name].append(value)
+            return out
+
+        return compare
+
+    suffixes = map_batches(able.join(stage(shortest, "shortest-articles"), "host").select("host", "n_articles", "text", "shortest"), make, _SUFFIXES)
+    shared = suffixes.groupBy("host", "n_articles", "start").agg(F.count("*").alias("n"), F.min("first").alias("first"), F.max("last").alias("last"))
+    parted = F.array_position(F.zip_with("first", "last", lambda a, b: a.eqNullSafe(b)), False).cast("int")
+    length = F.when(parted == 0, F.size("first")).otherwise(parted - 1)
+    return shared.filter("n = n_articles").groupBy("host").agg(F.collect_list(F.slice("first", 1, length)).alias("runs"))
+
+
+def without_template(articles: DataFrame, least_run: int = LEAST_RUN) -> DataFrame:
+    """Articles (page_id, url, host, text) without the runs that every article of their host has.
+
+    An article that would lose more than half of its words stays whole: such
+    runs are then a text that the host has in several versions.
+    """
+    runs = stage(template_runs(articles, least_run), "template-runs")
+
+    def make():
+        def cut(rows: dict) -> dict:
+            texts = []
+            for text, shared in zip(rows["text"], rows["runs"]):
+                lengths = {" ".join(run[:least_run]): len(run) for run in shared}
+                blocks = [block.split(" ") for block in text.split("\n\n")]
+                kept = [
+                    _outside(words, [[at, at + lengths[start]] for at, start in enumerate(_starts(words, least_run)) if start in lengths])
+                    for words in blocks
+                ]
+                whole = 2 * sum(map(len, kept)) < sum(map(len, blocks))
+                texts.append(text if whole else "\n\n".join(" ".join(words) for words in kept if words))
+            return {"page_id": rows["page_id"], "url": rows["url"], "text": texts}
+
+        return cut
+
+    touched = articles.join(runs, "host").select("page_id", "url", "text", "runs")
+    texts = map_batches(touched, make, pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("text", pa.string())]))
+    return articles.join(runs, "host", "left_anti").select("page_id", "url", "text").unionByName(texts)
+
+
 def main_texts(pages: DataFrame) -> DataFrame:
     """Main text of each page (page_id, url, html): blocks joined by an empty line, empty where there is none.
 
-    Pages without an article keep the words of their plain blocks outside the
-    host's repeated runs.  Pages that agree in all their plain text count as one page,
+    Articles lose the runs that every article of their host has.  Pages without an
+    article keep the words of their plain blocks outside the host's repeated runs.  Pages that agree in all their plain text count as one page,
     so a copied article isn't taken for boilerplate.  Page ids must be unique.
     """
     split = stage(split_pages(pages), "page-blocks")
@@ -225,13 +322,7 @@ def main_texts(pages: DataFrame) -> DataFrame:
 
     def make():
         def cut(rows: dict) -> dict:
-            texts = []
-            for block, covered in zip(rows["block"], rows["runs"]):
-                words, at, kept = block.split(" "), 0, []
-                for start, end in joined_runs(covered or []):
-                    kept += words[at:start]
-                    at = end
-                texts.append(" ".join(kept + words[at:]))
+            texts = [" ".join(_outside(block.split(" "), covered or [])) for block, covered in zip(rows["block"], rows["runs"])]
             return {"page_id": rows["page_id"], "place": rows["place"], "text": texts}
 
         return cut
@@ -242,10 +333,11 @@ def main_texts(pages: DataFrame) -> DataFrame:
         pa.schema([("page_id", pa.int64()), ("place", pa.int32()), ("text", pa.string())]),
     )
     unique = cut.filter("text <> ''").groupBy("page_id").agg(F.sort_array(F.collect_list(F.struct("place", "text"))).alias("kept"))
-    text = F.when(F.col("has_article"), F.col("text")).otherwise(F.coalesce(F.array_join(F.col("kept.text"), "\n\n"), F.lit("")))
-    whole = split.filter("size(plain) = 0").select("page_id", "url", "text")
+    text = F.coalesce(F.array_join(F.col("kept.text"), "\n\n"), F.lit(""))
+    articles = without_template(split.filter("has_article"))
+    none = split.filter("NOT has_article AND size(plain) = 0").select("page_id", "url", "text")
     rest = split.filter("size(plain) > 0").join(unique, "page_id", "left").select("page_id", "url", text.alias("text"))
-    return whole.unionByName(rest).withColumn("n_chars", F.char_length("text").cast("long"))
+    return articles.unionByName(none).unionByName(rest).withColumn("n_chars", F.char_length("text").cast("long"))
 
 
 def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:

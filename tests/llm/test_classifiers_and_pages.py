@@ -129,6 +129,25 @@ def test_main_text_of_pages(spark):
     assert all(r["n_chars"] == len(r["text"]) for r in found.values())
 
 
+def test_notice_in_every_article_of_a_host_is_cut(spark):
+    """Made-up articles: all hold a notice, most share a line and two are copies; another host has ten versions of one text."""
+    notice = "this made up notice stands in each article of the whole site"
+    line = "most of the made up articles quote this one line word for word"
+    own = lambda k: " ".join(f"own{k}x{i}" for i in range(12 + k))
+    rows = []
+    for k in [*range(12), 11]:
+        quoted = f"<p>{line}</p>" if k else ""
+        rows.append((len(rows), "http://a.example/", f"<article><p>{own(k)}</p>{quoted}<p>{notice} and{k} more</p></article>"))
+    rows += [(100 + k, "http://b.example/", f"<article><p>{own(0)} version{k}</p></article>") for k in range(10)]
+    rows += [(200 + k, "http://c.example/", f"<article><p>{own(k)}</p><p>{notice}</p></article>") for k in range(9)]
+    rows.append((300, "http://a.example/", "<article>too short</article>"))
+    found = by_id(web_pages.main_texts(spark.createDataFrame(rows, "page_id long, url string, html string")), "page_id")
+    expected = {i: "\n\n".join([own(k), *[line] * (k > 0), f"and{k} more"]) for i, k in enumerate([*range(12), 11])}
+    expected |= {100 + k: f"{own(0)} version{k}" for k in range(10)}
+    expected |= {200 + k: f"{own(k)}\n\n{notice}" for k in range(9)}
+    assert {k: r["text"] for k, r in found.items()} == expected | {300: "too short"}
+
+
 def test_blocks_that_begin_alike_are_compared_as_they_come():
     """10,000 pages with one notice, each with an end of its own, never gather in memory."""
     taken = []
